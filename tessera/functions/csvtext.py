@@ -30,17 +30,22 @@ def csv_fields(line: Column | str) -> Column:
 
 def csv_field(raw_field: Column) -> Column:
     """Unquote one raw field; an empty field becomes NULL."""
-    quoted = raw_field.startswith('"') & raw_field.endswith('"') & (F.length(raw_field) >= 2)
+    quoted = raw_field.startswith('"') & (F.length(raw_field) >= 2)
     unq = F.when(
         quoted,
         F.replace(F.substring(raw_field, F.lit(2), F.length(raw_field) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(raw_field)
-    return F.when(unq == "", F.lit(None).cast("string")).otherwise(unq)
+    return F.nullif(unq, F.lit(""))
+
+
+def csv_values(line: Column | str) -> Column:
+    """Array of the unquoted values of a line (NULL for empty fields), one lambda for all."""
+    return F.transform(csv_fields(line), csv_field)
 
 
 def is_bigint_text(text: Column) -> Column:
     """True when the text is NULL or an optional minus and digits within the 64-bit range."""
-    return text.isNull() | (text.rlike(BIGINT_PATTERN) & F.try_cast(text, "bigint").isNotNull())
+    return text.isNull() | (text.rlike(BIGINT_PATTERN) & text.try_cast("bigint").isNotNull())
 
 
 def quote_csv_value(value: Column | str) -> Column:
