@@ -145,3 +145,64 @@ def table_write_modes(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.replace(REPORTS, "write_modes", copies)
     df.write.mode("overwrite").parquet(path)
     return wh.read(REPORTS, "write_modes")
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+
+PARSED_LINES_SQL = """
+SELECT file_path, file_version, line_no, line, len(f) AS field_count, f,
+  CASE WHEN len(f) <> 20 THEN 'FIELD_COUNT'
+       WHEN NOT (list_bool_and(list_transform([f[1], f[2], f[8], f[13], f[14]],
+              lambda v: v IS NULL OR (regexp_full_match(v, '-?[0-9]+')
+                                  AND TRY_CAST(v AS BIGINT) IS NOT NULL))))
+         THEN 'BAD_INTEGER' END AS reason
+FROM (SELECT *, list_transform(
+        CASE WHEN line = '' THEN [''] ELSE
+          regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END,
+        lambda x: nullif(CASE WHEN starts_with(x, '"') AND length(x) >= 2
+                         THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, ''))
+        AS f
+      FROM landed_lines WHERE line_no > 1)
+"""
+
+CURRENT_LINES_SQL = """
+SELECT l.* FROM landed_lines l
+JOIN (SELECT file_path, max(file_version) AS v FROM landed_lines GROUP BY 1) m
+  ON l.file_path = m.file_path AND l.file_version = m.v
+"""
+
+REJECTED_CSV_LINES_SQL = f"""
+SELECT file_path, file_version, line_no, line, CAST(field_count AS INTEGER) AS field_count, reason
+FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+RAW_LOAD_REPORT_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+files AS (SELECT DISTINCT file_path, file_version FROM cur),
+p AS (SELECT * FROM ({PARSED_LINES_SQL.replace('FROM landed_lines', 'FROM cur')})),
+agg AS (SELECT file_path, file_version, count(*) AS data_lines, count(reason) AS bad_lines,
+          min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line
+        FROM p GROUP BY 1, 2)
+SELECT f.file_path, f.file_version,
+  CASE WHEN coalesce(bad_lines, 0) = 0 THEN 'LOADED' ELSE 'SKIPPED' END AS status,
+  coalesce(data_lines, 0) AS data_lines, coalesce(bad_lines, 0) AS bad_lines,
+  CASE WHEN coalesce(bad_lines, 0) = 0 THEN coalesce(data_lines, 0) ELSE 0 END AS rows_loaded,
+  CAST(first_bad_line AS INTEGER) AS first_bad_line
+FROM files f LEFT JOIN agg a USING (file_path, file_version)
+"""
+
+RAW_FILE_INGEST_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+p AS (SELECT * FROM ({PARSED_LINES_SQL.replace('FROM landed_lines', 'FROM cur')}))
+SELECT CAST(f[1] AS BIGINT) AS customer_id, CAST(f[2] AS BIGINT) AS age, f[3] AS gender,
+  f[4] AS marital_status, f[5] AS education_level, f[6] AS geographic_information,
+  f[7] AS occupation, CAST(f[8] AS BIGINT) AS income_level, f[9] AS behavioral_data,
+  f[10] AS purchase_history, f[11] AS interactions_with_customer_service,
+  f[12] AS insurance_products_owned, CAST(f[13] AS BIGINT) AS coverage_amount,
+  CAST(f[14] AS BIGINT) AS premium_amount, f[15] AS policy_type,
+  f[16] AS customer_preferences, f[17] AS preferred_communication_channel,
+  f[18] AS preferred_contact_time, f[19] AS preferred_language, f[20] AS segmentation_group
+FROM p
+WHERE (file_path, file_version) NOT IN (SELECT file_path, file_version FROM p
+                                        WHERE reason IS NOT NULL)
+"""

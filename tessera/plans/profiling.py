@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import profile
 from tessera.plans.star import raw_table
+from tessera.schemas import RAW_INTEGER_COLUMNS, RAW_NAMES
 from tessera.sources.tables import Warehouse
 
 REPORTS = "reports"
@@ -75,3 +76,31 @@ def hot_customer_ids(spark: SparkSession, source_dir: str, min_share: float = 0.
     return (counts.where(F.col("row_count") >= F.lit(min_share * total))
             .select("customer_id", "row_count",
                     (F.col("row_count") / F.lit(float(total))).alias("share")))
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM segmentation_raw"
+
+FILTER_MISSING_SQL = "SELECT * FROM segmentation_raw WHERE income_level IS NULL"
+
+HOT_CUSTOMER_IDS_SQL = """
+SELECT customer_id, count(*) AS row_count,
+  count(*)::DOUBLE / (SELECT count(*) FROM segmentation_raw) AS share
+FROM segmentation_raw WHERE customer_id IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM segmentation_raw)
+"""
+
+PROFILE_MISSING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing_count, "
+    f"round(100.0 * count(*) FILTER (WHERE {c} IS NULL) / nullif(count(*), 0), 2) AS missing_pct "
+    f"FROM segmentation_raw" for c in RAW_NAMES)
+
+PROFILE_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS count FROM segmentation_raw "
+    f"GROUP BY {c}" for c in RAW_NAMES if c not in RAW_INTEGER_COLUMNS)
+
+PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, "
+    f"stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max "
+    f"FROM segmentation_raw" for c in RAW_INTEGER_COLUMNS)

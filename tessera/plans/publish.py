@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators.checks import fits_widths, key_profile, width_violations
 from tessera.operators.merge import change_summary, merge_upsert
-from tessera.plans.star import (BROADCAST_ROW_LIMIT, STAGE, build_dim_customer,
+from tessera.plans.star import (BROADCAST_ROW_LIMIT, DIM_CUSTOMER_SQL, DIM_DATE_SQL,
+                                DIM_GEOGRAPHY_SQL, DIM_INSURANCE_PRODUCTS_SQL, DIM_POLICY_SQL,
+                                FACT_TRANSACTIONS_SQL, STAGE, STAGED_KEYED_SQL,
+                                build_dim_customer,
                                 build_dim_date, build_dim_geography,
                                 build_dim_insurance_products, build_dim_policy, build_fact,
                                 raw_table, staged_rows, write_staged, write_star)
@@ -230,3 +233,63 @@ def key_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return both.where(differs).select("customer_sk", "prior_source_customer_id",
                                       "new_source_customer_id", "prior_last_purchase_date",
                                       "new_last_purchase_date")
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+
+FITTING_DIM_CUSTOMER_SQL = f"""
+SELECT * FROM ({DIM_CUSTOMER_SQL}) WHERE """ + " AND ".join(
+    f"({c} IS NULL OR length({c}) <= {w})" for c, w in DIM_CUSTOMER_WIDTHS.items())
+
+
+def _merge_sql(source_sql: str, target: str, key: str) -> str:
+    """Null-safe upsert: every source row plus the target rows whose key no source row has."""
+    return f"""
+SELECT * FROM ({source_sql})
+UNION ALL
+SELECT t.* FROM {target} t
+WHERE NOT EXISTS (SELECT 1 FROM ({source_sql}) s WHERE s.{key} IS NOT DISTINCT FROM t.{key})
+"""
+
+
+MERGE_DIM_CUSTOMER_SQL = _merge_sql(FITTING_DIM_CUSTOMER_SQL, "prior_dim_customer", "customer_sk")
+MERGE_DIM_DATE_SQL = _merge_sql(DIM_DATE_SQL, "prior_dim_date", "date_key")
+MERGE_DIM_GEOGRAPHY_SQL = _merge_sql(DIM_GEOGRAPHY_SQL, "prior_dim_geography", "subdivision_id")
+MERGE_DIM_INSURANCE_PRODUCTS_SQL = _merge_sql(DIM_INSURANCE_PRODUCTS_SQL,
+                                              "prior_dim_insurance_products",
+                                              "insurance_product_id")
+MERGE_DIM_POLICY_SQL = _merge_sql(DIM_POLICY_SQL, "prior_dim_policy", "policy_id")
+MERGE_FACT_TRANSACTIONS_SQL = _merge_sql(FACT_TRANSACTIONS_SQL, "prior_fact_transactions",
+                                         "customer_sk")
+
+MERGE_UPSERT_PLAIN_SQL = f"""
+SELECT * FROM ({DIM_POLICY_SQL})
+UNION ALL
+SELECT t.* FROM prior_dim_policy t
+WHERE t.policy_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM ({DIM_POLICY_SQL}) s WHERE s.policy_id = t.policy_id)
+"""
+
+STALE_FACT_AUDIT_SQL = f"""
+SELECT p.* FROM prior_fact_transactions p
+WHERE NOT EXISTS (SELECT 1 FROM ({FACT_TRANSACTIONS_SQL}) f WHERE f.customer_sk = p.customer_sk)
+"""
+
+KEY_DRIFT_REPORT_SQL = f"""
+SELECT p.customer_sk, p.source_customer_id AS prior_source_customer_id,
+  s.source_customer_id AS new_source_customer_id,
+  p.last_purchase_date AS prior_last_purchase_date,
+  s.purchase_history AS new_last_purchase_date
+FROM prior_dim_customer p JOIN ({STAGED_KEYED_SQL}) s ON p.customer_sk = s.customer_sk
+WHERE p.source_customer_id IS DISTINCT FROM s.source_customer_id
+   OR p.last_purchase_date IS DISTINCT FROM s.purchase_history
+"""
+
+WIDTH_VIOLATIONS_SQL = f"""
+SELECT customer_sk, column_name, value, CAST(length(value) AS INTEGER) AS value_length,
+  CAST(max_length AS INTEGER) AS max_length
+FROM ({DIM_CUSTOMER_SQL}) d,
+  (VALUES {", ".join(f"('{c}', {w})" for c, w in DIM_CUSTOMER_WIDTHS.items())}) w(column_name, max_length),
+  LATERAL (SELECT CASE column_name {" ".join(f"WHEN '{c}' THEN d.{c}" for c in DIM_CUSTOMER_WIDTHS)} END AS value)
+WHERE length(value) > max_length
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import date_format_class
-from tessera.plans.star import has_fact, raw_table, staged_rows, write_staged
+from tessera.plans.star import (STAGED_KEYED_SQL, STAGED_ROWS_SQL, has_fact, raw_table,
+                                staged_rows, write_staged)
 from tessera.schemas import RAW_NAMES, STAGED_NAMES
 from tessera.sources.tables import Warehouse
 
@@ -179,3 +180,98 @@ def approx_premium_percentiles_by_policy(spark: SparkSession, source_dir: str) -
     return rows.groupBy("policy_type").agg(q.alias("q")).select(
         "policy_type", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"))
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+
+MONTHLY_PREMIUM_BY_PRODUCT_SQL = f"""
+SELECT CAST(year(purchase_history) * 100 + month(purchase_history) AS INTEGER) AS purchase_month,
+  insurance_products_owned AS insurance_product, count(*) AS facts,
+  CAST(sum(premium_amount) AS BIGINT) AS total_premium,
+  CAST(sum(coverage_amount) AS BIGINT) AS total_coverage
+FROM ({STAGED_ROWS_SQL})
+WHERE geographic_information IS NOT NULL AND policy_type IS NOT NULL
+  AND purchase_history IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = f"""
+SELECT source_customer_id, count(*) AS purchases, count(purchase_history) AS dated_purchases,
+  min(purchase_history) AS first_purchase_date, max(purchase_history) AS last_purchase_date,
+  CAST(sum(premium_amount) AS BIGINT) AS total_premium
+FROM ({STAGED_ROWS_SQL}) WHERE source_customer_id IS NOT NULL GROUP BY 1
+"""
+
+FIRST_PURCHASE_COHORTS_SQL = f"""
+SELECT CAST(year(f) * 100 + month(f) AS INTEGER) AS cohort_month, count(*) AS customers,
+  count(*) FILTER (WHERE n >= 2) AS repeat_customers
+FROM (SELECT source_customer_id, min(purchase_history) AS f, count(*) AS n
+      FROM ({STAGED_ROWS_SQL})
+      WHERE source_customer_id IS NOT NULL AND purchase_history IS NOT NULL GROUP BY 1)
+GROUP BY 1
+"""
+
+CUSTOMER_LATEST_RECORD_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_customer_id ORDER BY
+    purchase_history IS NOT NULL DESC, purchase_history DESC, customer_sk DESC) AS rn
+  FROM ({STAGED_KEYED_SQL}) WHERE source_customer_id IS NOT NULL) WHERE rn = 1
+"""
+
+SEGMENT_PROFILE_SQL = """
+SELECT segmentation_group, count(*) AS row_count, count(DISTINCT customer_id) AS customers,
+  avg(age) AS avg_age, avg(income_level) AS avg_income, avg(premium_amount) AS avg_premium
+FROM segmentation_raw GROUP BY 1
+"""
+
+PREMIUM_RATE_BY_POLICY_SQL = """
+SELECT policy_type, count(*) AS row_count, CAST(sum(premium_amount) AS BIGINT) AS total_premium,
+  CAST(sum(coverage_amount) AS BIGINT) AS total_coverage,
+  sum(premium_amount)::DOUBLE / sum(coverage_amount)::DOUBLE AS premium_rate
+FROM segmentation_raw
+WHERE policy_type IS NOT NULL AND premium_amount IS NOT NULL AND coverage_amount > 0
+GROUP BY 1
+"""
+
+CHANNEL_PREFERENCE_BY_SEGMENT_SQL = """
+SELECT segmentation_group, preferred_communication_channel, count(*) AS row_count,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY segmentation_group) AS share
+FROM segmentation_raw GROUP BY 1, 2
+"""
+
+AGE_BAND_BY_SEGMENT_SQL = """
+SELECT segmentation_group, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, count(*) AS row_count
+FROM segmentation_raw WHERE age IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PLACES_BY_PREMIUM_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_premium DESC, geographic_information ASC)
+            AS INTEGER) AS rank, *
+FROM (SELECT geographic_information, CAST(sum(premium_amount) AS BIGINT) AS total_premium,
+        count(*) AS row_count
+      FROM segmentation_raw
+      WHERE geographic_information IS NOT NULL AND premium_amount IS NOT NULL GROUP BY 1)
+ORDER BY rank LIMIT 10
+"""
+
+VALUE_ANOMALIES_SQL = """
+SELECT * FROM (SELECT *, CASE WHEN age < 18 OR age > 100 THEN 'AGE'
+    WHEN income_level < 0 THEN 'INCOME' WHEN coverage_amount <= 0 THEN 'COVERAGE'
+    WHEN premium_amount <= 0 THEN 'PREMIUM' END AS anomaly FROM segmentation_raw)
+WHERE anomaly IS NOT NULL
+"""
+
+RAW_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM segmentation_raw GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DATE_FORMAT_AUDIT_SQL = """
+SELECT format_class, count(*) AS row_count, count(DISTINCT purchase_history) AS distinct_values
+FROM (SELECT purchase_history, CASE WHEN purchase_history IS NULL THEN 'MISSING'
+    WHEN regexp_full_match(purchase_history, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+         AND try_strptime(purchase_history, '%m-%d-%Y') IS NOT NULL THEN 'DASH'
+    WHEN regexp_full_match(purchase_history, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         AND try_strptime(purchase_history, '%m/%d/%Y') IS NOT NULL THEN 'SLASH'
+    ELSE 'INVALID' END AS format_class FROM segmentation_raw)
+GROUP BY 1
+"""

@@ -256,3 +256,101 @@ def premium_by_place_policy_from_star(fact: DataFrame, staged: DataFrame,
             .groupBy("subdivision_name", "policy_type")
             .agg(F.count(F.lit(1)).alias("facts"),
                  F.sum("premium_amount").alias("total_premium")))
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+
+STAGED_ROWS_SQL = """
+SELECT customer_id AS source_customer_id, age, gender, marital_status, education_level,
+  geographic_information, occupation, income_level, behavioral_data,
+  CASE WHEN regexp_full_match(purchase_history, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+         THEN try_strptime(purchase_history, '%m-%d-%Y')::DATE
+       WHEN regexp_full_match(purchase_history, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN try_strptime(purchase_history, '%m/%d/%Y')::DATE END AS purchase_history,
+  interactions_with_customer_service, insurance_products_owned, coverage_amount,
+  premium_amount, policy_type, customer_preferences, preferred_communication_channel,
+  preferred_contact_time, preferred_language, segmentation_group
+FROM segmentation_raw
+"""
+
+STAGED_KEYED_SQL = f"""
+SELECT row_number() OVER (ORDER BY purchase_history ASC NULLS LAST,
+  source_customer_id DESC NULLS LAST, age ASC NULLS LAST, gender ASC NULLS LAST,
+  marital_status ASC NULLS LAST, education_level ASC NULLS LAST,
+  geographic_information ASC NULLS LAST, occupation ASC NULLS LAST,
+  income_level ASC NULLS LAST, behavioral_data ASC NULLS LAST,
+  interactions_with_customer_service ASC NULLS LAST, insurance_products_owned ASC NULLS LAST,
+  coverage_amount ASC NULLS LAST, premium_amount ASC NULLS LAST, policy_type ASC NULLS LAST,
+  customer_preferences ASC NULLS LAST, preferred_communication_channel ASC NULLS LAST,
+  preferred_contact_time ASC NULLS LAST, preferred_language ASC NULLS LAST,
+  segmentation_group ASC NULLS LAST) AS customer_sk, *
+FROM ({STAGED_ROWS_SQL})
+"""
+
+DIM_GEOGRAPHY_SQL = """
+SELECT 'IN-' || CAST(row_number() OVER (ORDER BY subdivision_name ASC NULLS LAST) AS VARCHAR)
+         AS subdivision_id, subdivision_name, 'IN' AS country
+FROM (SELECT DISTINCT geographic_information AS subdivision_name FROM segmentation_raw)
+"""
+
+DIM_POLICY_SQL = """
+SELECT upper(substring(policy_type, 1, 1)) AS policy_id, policy_type
+FROM (SELECT DISTINCT policy_type FROM segmentation_raw)
+"""
+
+DIM_INSURANCE_PRODUCTS_SQL = """
+SELECT upper(right(insurance_products_owned, 1)) AS insurance_product_id,
+       insurance_products_owned AS insurance_product_name
+FROM (SELECT DISTINCT insurance_products_owned FROM segmentation_raw)
+"""
+
+DIM_DATE_SQL = f"""
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date
+FROM (SELECT DISTINCT purchase_history AS d FROM ({STAGED_ROWS_SQL}))
+"""
+
+DIM_CUSTOMER_SQL = f"""
+SELECT customer_sk, source_customer_id, age, gender, marital_status, education_level,
+  geographic_information, occupation, income_level, behavioral_data,
+  purchase_history AS last_purchase_date, interactions_with_customer_service,
+  insurance_products_owned, customer_preferences, preferred_communication_channel,
+  preferred_contact_time, preferred_language, segmentation_group
+FROM ({STAGED_KEYED_SQL})
+"""
+
+FACT_TRANSACTIONS_SQL = f"""
+SELECT s.customer_sk, g.subdivision_id AS geographic_id,
+  upper(substring(s.policy_type, 1, 1)) AS policy_id,
+  CAST(year(s.purchase_history) * 10000 + month(s.purchase_history) * 100
+       + day(s.purchase_history) AS INTEGER) AS purchase_date,
+  s.insurance_products_owned AS insurance_product, s.coverage_amount, s.premium_amount
+FROM ({STAGED_KEYED_SQL}) s
+JOIN ({DIM_GEOGRAPHY_SQL}) g ON s.geographic_information = g.subdivision_name
+WHERE s.policy_type IS NOT NULL AND s.purchase_history IS NOT NULL
+"""
+
+REJECTED_FACT_ROWS_SQL = f"""
+SELECT customer_sk, source_customer_id,
+  CASE WHEN geographic_information IS NULL THEN 'NO_PLACE'
+       WHEN policy_type IS NULL THEN 'NO_POLICY' ELSE 'NO_DATE' END AS reason
+FROM ({STAGED_KEYED_SQL})
+WHERE geographic_information IS NULL OR policy_type IS NULL OR purchase_history IS NULL
+"""
+
+PARSE_PURCHASE_DATES_SQL = """
+SELECT purchase_history,
+  CASE WHEN regexp_full_match(purchase_history, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+         THEN try_strptime(purchase_history, '%m-%d-%Y')::DATE
+       WHEN regexp_full_match(purchase_history, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN try_strptime(purchase_history, '%m/%d/%Y')::DATE END AS purchase_date
+FROM (SELECT DISTINCT purchase_history FROM segmentation_raw WHERE purchase_history IS NOT NULL)
+"""
+
+PREMIUM_BY_PLACE_POLICY_SQL = f"""
+SELECT geographic_information AS subdivision_name, policy_type, count(*) AS facts,
+  CAST(sum(premium_amount) AS BIGINT) AS total_premium
+FROM ({STAGED_ROWS_SQL})
+WHERE geographic_information IS NOT NULL AND policy_type IS NOT NULL
+  AND purchase_history IS NOT NULL
+GROUP BY 1, 2
+"""

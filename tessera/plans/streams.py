@@ -71,3 +71,22 @@ def landing_hourly_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
                                           f"{root}/_checkpoints/hourly")
     q.awaitTermination()
     return aggregates.latest_snapshot(spark, out)
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+
+NOTIFICATION_DEDUP_SQL = """
+SELECT event_id, min(event_name) AS event_name, min(file_path) AS file_path,
+  min(file_version) AS file_version, min(event_time) AS event_time,
+  min(size_bytes) AS size_bytes, min(received_at) AS first_received_at,
+  count(*) AS deliveries,
+  (epoch_us(min(received_at)) - epoch_us(min(event_time))) / 1e6 AS lag_seconds
+FROM landed_files GROUP BY 1
+"""
+
+LANDING_HOURLY_ARRIVALS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, count(*) AS files,
+  CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT ON (event_id) event_id, event_time, size_bytes FROM landed_files)
+GROUP BY 1
+"""
