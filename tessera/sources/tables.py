@@ -64,6 +64,13 @@ class Warehouse:
         root = new_run_root(spark, label)
         return cls(spark, root, prefix=f"{label.replace('-', '_')}_{root.rsplit('-', 1)[-1]}_")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse kept under ``root`` (same databases on every run)."""
+        import hashlib
+        tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+        return cls(spark, root.rstrip("/"), prefix=f"wh_{tag}_")
+
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
