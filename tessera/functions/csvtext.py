@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: group 1 is the quoted run or the unquoted text before the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Matched against ',' + line: every field is a comma followed by a quoted run or by the
+# unquoted text up to the next comma (group 1), so empty leading fields are kept.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 # An optional minus and decimal digits; the 64-bit range is checked by try_cast.
 BIGINT_PATTERN = r"^-?[0-9]+\z"
 
@@ -23,9 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def csv_fields(line: Column | str) -> Column:
     """Array of the raw (still quoted) fields of a line; an empty line is one empty field."""
-    c = _col(line)
-    return F.when(c == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(c, F.lit(FIELD_PATTERN), F.lit(1)))
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def csv_field(raw_field: Column) -> Column:

@@ -157,8 +157,7 @@ SELECT file_path, file_version, line_no, line, len(f) AS field_count, f,
                                   AND TRY_CAST(v AS BIGINT) IS NOT NULL))))
          THEN 'BAD_INTEGER' END AS reason
 FROM (SELECT *, list_transform(
-        CASE WHEN line = '' THEN [''] ELSE
-          regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END,
+        regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
         lambda x: nullif(CASE WHEN starts_with(x, '"') AND length(x) >= 2
                          THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, ''))
         AS f
