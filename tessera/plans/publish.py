@@ -45,6 +45,13 @@ def register_published(wh: Warehouse, source_dir: str, tables: list[str] | None
         wh.point(layer, t, f"{source_dir.rstrip('/')}/{PRIOR_TABLES[t]}.parquet")
 
 
+def init_published(wh: Warehouse, layer: str = PROD) -> None:
+    """Create any missing production table as an empty table, for a first publish."""
+    for t, (schema, _, _) in PROD_TABLES.items():
+        if not wh.exists(layer, t):
+            wh.replace(layer, t, wh.spark.createDataFrame([], schema))
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Columns of a production table, in its order and types."""
     schema = PROD_TABLES[table][0]
