@@ -28,14 +28,14 @@ def _raw(spark, cases):
     return raw_rows(spark, [
         {"customer_id": cid, "purchase_history": ph, "geographic_information": place,
          "policy_type": pol, "insurance_products_owned": prod, "premium_amount": prem,
-         "behavioral_data": name}
+         "segmentation_group": name}
         for name, cid, ph, place, pol, prod, prem in cases])
 
 
 def test_one_load(spark):
     wh = Warehouse.fresh(spark, "test")
     counts = star.write_star(wh, _raw(spark, ONE_LOAD))
-    staged = {r.behavioral_data: r for r in wh.read("stage", "stg_customer_segmentation_data")
+    staged = {r.segmentation_group: r for r in wh.read("stage", "stg_customer_segmentation_data")
               .collect()}
     assert {k: v.customer_sk for k, v in staged.items()} == {
         "a": 4, "b": 3, "c": 6, "d": 7, "e": 1, "f": 2, "g": 5}
