@@ -4,26 +4,33 @@
 task.  Instead the rows are range-partitioned on the full ordering (plus a final
 tie-breaker, so even a block of identical rows is split across tasks), sorted inside each
 partition and tagged with ``monotonically_increasing_id`` (partition index in the upper 31
-bits, position in the lower 33).  The tagged rows are checkpointed to the shared folder:
-from then on partition contents are fixed, whatever a re-run sample would choose.  A
+bits, position in the lower 33).  The tagged rows are written once to a work folder in the
+shared storage (one pass; a lost executor recomputes from the input, never from a local
+copy): from then on the tags are data, whatever a re-run sample would choose.  A
 per-partition count (one row per partition, a proven small size) gives each partition its
 offset, and ``key = offset + position + 1``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import shared_dir
+
 _POSITION_BITS = 33
 
 
 def consecutive_keys(df: DataFrame, order: list[Column], key: str,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Add ``key`` = 1..N following ``order``; ties beyond ``order`` are broken arbitrarily.
 
     ``order`` should be a total order of the distinct rows that matter; fully equal rows
-    are interchangeable.  The result has the input columns followed by ``key``.
+    are interchangeable.  The result has the input columns followed by ``key``.  The
+    tagged rows are stored under ``work_dir`` (default: a new folder in the shared
+    working folder).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,7 +41,9 @@ def consecutive_keys(df: DataFrame, order: list[Column], key: str,
               .sortWithinPartitions(*order, F.col(tie))
               .withColumn("_tessera_row", F.monotonically_increasing_id())
               .drop(tie))
-    frozen = tagged.checkpoint(eager=True)
+    work = work_dir or f"{shared_dir(spark)}/tessera/_keys-{uuid.uuid4().hex[:12]}"
+    tagged.write.mode("errorifexists").parquet(work)
+    frozen = spark.read.parquet(work)
     block = F.shiftright(F.col("_tessera_row"), _POSITION_BITS)
     blocks = (frozen.groupBy(block.alias("_tessera_block"))
               .agg(F.count(F.lit(1)).alias("_tessera_n"),
@@ -51,9 +60,9 @@ def consecutive_keys(df: DataFrame, order: list[Column], key: str,
 
 
 def prefixed_sequence(df: DataFrame, order: list[Column], prefix: str, id_column: str,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Number rows 1..M by ``order`` and write the number as ``<prefix>-<n>``, unpadded."""
     tmp = "_tessera_seq"
-    keyed = consecutive_keys(df, order, tmp, partitions)
+    keyed = consecutive_keys(df, order, tmp, partitions, work_dir)
     return keyed.withColumn(id_column, F.concat_ws("-", F.lit(prefix), F.col(tmp).cast("string"))
                             ).drop(tmp)
