@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import date_key, parse_purchase_date, prefix_code, suffix_code
 from tessera.operators.keys import consecutive_keys, prefixed_sequence
+from tessera.operators.sizing import BROADCAST_ROW_LIMIT
 from tessera.schemas import (DIM_CUSTOMER_NAMES, FACT_TABLE, RAW_NAMES, STAGED_NAMES,
                              STAGED_TABLE)
 from tessera.sources.tables import Warehouse, read_source
 
 STAGE = "stage"
 COUNTRY = "IN"
-# A dimension up to this many rows is broadcast to the fact join; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def raw_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.csvtext import csv_values, is_bigint_text
+from tessera.operators.sizing import broadcast_if_small
 from tessera.schemas import RAW_COLUMNS, RAW_INTEGER_COLUMNS, RAW_NAMES, RAW_SCHEMA
 
 HEADER_LINES = 1
@@ -60,9 +61,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def current_versions(lines: DataFrame) -> DataFrame:
-    """Lines of the highest version of each file path (what the landing folder now holds)."""
+    """Lines of the highest version of each file path (what the landing folder now holds).
+
+    The per-file table has one row per landed path; it is broadcast when its size is
+    checked, so the lines are not shuffled by file (a large file would skew that shuffle).
+    """
     latest = lines.groupBy("file_path").agg(F.max("file_version").alias("file_version"))
-    return lines.join(latest, ["file_path", "file_version"], "left_semi")
+    return lines.join(broadcast_if_small(latest), ["file_path", "file_version"], "left_semi")
 
 
 def file_status(parsed: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -99,7 +104,8 @@ def loadable_rows(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(lines)
     bad_files = parsed.where(F.col("reason").isNotNull()).select(
         "file_path", "file_version").distinct()
-    good = parsed.join(bad_files, ["file_path", "file_version"], "left_anti")
+    good = parsed.join(broadcast_if_small(bad_files), ["file_path", "file_version"],
+                       "left_anti")
     return good.select(*RAW_NAMES)
 
 
