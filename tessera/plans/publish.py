@@ -177,17 +177,17 @@ def publish_prod(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts_frame(spark, publish_all(wh))
 
 
-def publish_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows inserted, updated, unchanged and kept per production table by a publish."""
-    wh = Warehouse.fresh(spark, "publish")
-    write_star(wh, raw_table(spark, source_dir))
-    register_published(wh, source_dir)
+def change_summary_all(wh: Warehouse, stage_layer: str = STAGE, layer: str = PROD
+                       ) -> DataFrame:
+    """Inserted, updated, unchanged and kept rows per production table for a publish of
+    the stage layer (same sources, keys and width exclusions as :func:`publish_all`)."""
     parts = []
     for t in DIMENSIONS + [FACT_TABLE]:
         key = PROD_TABLES[t][1]
-        src = (wh.read(STAGE, t).where(fits_widths(DIM_CUSTOMER_WIDTHS))
-               if t == "dim_customer" else wh.read(STAGE, t))
-        parts.append(change_summary(conform(wh.read(PROD, t), t), conform(src, t), key)
+        src = wh.read(stage_layer, t)
+        if t == "dim_customer":
+            src = src.where(fits_widths(DIM_CUSTOMER_WIDTHS))
+        parts.append(change_summary(conform(wh.read(layer, t), t), conform(src, t), key)
                      .select(F.lit(t).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
@@ -195,6 +195,14 @@ def publish_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def publish_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows inserted, updated, unchanged and kept per production table by a publish."""
+    wh = Warehouse.fresh(spark, "publish")
+    write_star(wh, raw_table(spark, source_dir))
+    register_published(wh, source_dir)
+    return change_summary_all(wh)
+
+
 def key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL and repeated keys of each staged star table."""
     wh = Warehouse.fresh(spark, "publish")
