@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tessera.functions.codes import bounded_text_error
 
 
 def width_violations(df: DataFrame, widths: dict[str, int], key: str) -> DataFrame:
@@ -40,3 +43,17 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long")
         .alias("null_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).cast("long").alias("repeated_keys"))
+
+
+def typed_table(df: DataFrame, schema: T.StructType, widths: dict[str, int] | None = None
+                ) -> DataFrame:
+    """Fit rows to a declared table: column order and types of ``schema``; text columns in
+    ``widths`` fail the job (never cut or padded) when a value is longer than its width."""
+    widths = widths or {}
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        if f.name in widths:
+            c = bounded_text_error(c, widths[f.name], f.name)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)

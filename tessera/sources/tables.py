@@ -40,6 +40,16 @@ def write_modes_table(df: DataFrame, path: str, mode: str) -> None:
     df.write.mode(mode).parquet(path)
 
 
+def temp_snapshot(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Freeze ``df`` for the session: write it once under ``folder`` (shared storage) and
+    register the stored copy as temporary view ``name``.  Unlike a plain view, later
+    changes to the inputs do not change the snapshot."""
+    df.write.mode("errorifexists").parquet(folder)
+    frozen = df.sparkSession.read.parquet(folder)
+    frozen.createOrReplaceTempView(name)
+    return frozen
+
+
 def clustered(df: DataFrame, cluster_by: list[str], key: str | None = None,
               partitions: int | None = None) -> DataFrame:
     """Range-partition on the cluster columns (plus the unique key, which spreads

@@ -50,3 +50,30 @@ def test_change_summary(spark):
     s = spark.createDataFrame([("2", "x"), ("3", "y"), ("4", None)], SCHEMA)
     r = change_summary(t, s, "k").first()
     assert (r.inserted, r.updated, r.unchanged, r.kept) == (1, 1, 1, 1)
+
+
+def test_typed_table_raises_on_overflow(spark):
+    from pyspark.sql import types as T
+
+    from tessera.operators.checks import key_profile, typed_table
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
+    ok = spark.createDataFrame([("abc", "1"), (None, "1"), ("x", None)], "v string, k string")
+    out = typed_table(ok, schema, {"v": 3})
+    assert out.columns == ["k", "v"] and out.count() == 3
+    prof = key_profile(out, "k").first()
+    assert (prof.row_count, prof.null_keys, prof.repeated_keys) == (3, 1, 1)
+    with pytest.raises(Exception, match="longer than 3"):
+        typed_table(spark.createDataFrame([("1", "abcd")], SCHEMA), schema, {"v": 3}).collect()
+
+
+def test_temp_snapshot_is_frozen(spark, scratch):
+    import os
+
+    from tessera.sources.tables import temp_snapshot
+
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame([("1", "a")], SCHEMA).write.parquet(src)
+    snap = temp_snapshot(spark.read.parquet(src), "snap_test", os.path.join(scratch, "snap"))
+    spark.createDataFrame([("2", "b")], SCHEMA).write.mode("append").parquet(src)
+    assert snap.count() == 1 and spark.table("snap_test").count() == 1
