@@ -147,7 +147,7 @@ def table_write_modes(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(REPORTS, "write_modes")
 
 
-# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+# --- the same results in SQL (DuckDB, input tables as views), used by the tests ----------
 
 PARSED_LINES_SQL = """
 SELECT file_path, file_version, line_no, line, len(f) AS field_count, f,

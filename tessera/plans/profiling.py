@@ -78,7 +78,7 @@ def hot_customer_ids(spark: SparkSession, source_dir: str, min_share: float = 0.
                     (F.col("row_count") / F.lit(float(total))).alias("share")))
 
 
-# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+# --- the same results in SQL (DuckDB, input tables as views), used by the tests ----------
 
 ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM segmentation_raw"
 

@@ -250,7 +250,7 @@ def key_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                       "new_last_purchase_date")
 
 
-# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+# --- the same results in SQL (DuckDB, input tables as views), used by the tests ----------
 
 FITTING_DIM_CUSTOMER_SQL = f"""
 SELECT * FROM ({DIM_CUSTOMER_SQL}) WHERE """ + " AND ".join(

@@ -182,7 +182,7 @@ def approx_premium_percentiles_by_policy(spark: SparkSession, source_dir: str) -
         F.col("q")[2].alias("p99"))
 
 
-# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+# --- the same results in SQL (DuckDB, input tables as views), used by the tests ----------
 
 MONTHLY_PREMIUM_BY_PRODUCT_SQL = f"""
 SELECT CAST(year(purchase_history) * 100 + month(purchase_history) AS INTEGER) AS purchase_month,

@@ -257,7 +257,7 @@ def premium_by_place_policy_from_star(fact: DataFrame, staged: DataFrame,
                  F.sum("premium_amount").alias("total_premium")))
 
 
-# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+# --- the same results in SQL (DuckDB, input tables as views), used by the tests ----------
 
 STAGED_ROWS_SQL = """
 SELECT customer_id AS source_customer_id, age, gender, marital_status, education_level,

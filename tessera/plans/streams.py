@@ -73,7 +73,7 @@ def landing_hourly_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return aggregates.latest_snapshot(spark, out)
 
 
-# --- reference SQL (DuckDB, over the input tables as views) ------------------------------
+# --- the same results in SQL (DuckDB, input tables as views), used by the tests ----------
 
 NOTIFICATION_DEDUP_SQL = """
 SELECT event_id, min(event_name) AS event_name, min(file_path) AS file_path,

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL (DuckDB over the same input tables), as multisets."""
+"""Jobs against the same results stated in SQL (DuckDB over the input tables), as multisets."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def source(request, data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, source, job, sql):
+def test_job_matches_sql(spark, source, job, sql):
     path, con = source
     df = job(spark, path)
     cols = df.columns

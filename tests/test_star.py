@@ -1,4 +1,4 @@
-"""Staging, dimensions and facts on hand-made rows, and the reference goldens."""
+"""Staging, dimensions and facts on hand-made rows, and known published dimensions."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def test_back_dated_second_load_keeps_stale_facts(spark):
     assert sorted(wh.read(PROD, "fact_insurance_transactions").collect()) == before
 
 
-# Reference goldens: published policy ids, product ids and the 35 place names in id order.
+# Known published contents: policy ids, product ids and the 35 place names in id order.
 POLICY_GOLDEN = {"Business": "B", "Family": "F", "Group": "G", "Individual": "I"}
 PRODUCT_GOLDEN = {"policy1": "1", "policy2": "2", "policy3": "3", "policy4": "4",
                   "policy5": "5"}
