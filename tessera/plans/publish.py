@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.checks import fits_widths, key_profile, width_violations
-from tessera.operators.merge import change_summary, merge_upsert
+from tessera.operators.merge import change_summary, check_source_keys, merge_upsert
 from tessera.plans.star import (BROADCAST_ROW_LIMIT, DIM_CUSTOMER_SQL, DIM_DATE_SQL,
                                 DIM_GEOGRAPHY_SQL, DIM_INSURANCE_PRODUCTS_SQL, DIM_POLICY_SQL,
                                 FACT_TRANSACTIONS_SQL, STAGE, STAGED_KEYED_SQL,
@@ -67,11 +67,11 @@ def customer_source(wh: Warehouse, stage_layer: str = STAGE) -> DataFrame:
 
 
 def publish_table(wh: Warehouse, table: str, source: DataFrame, layer: str = PROD,
-                  null_safe: bool = True) -> None:
+                  null_safe: bool = True, check: bool = True) -> None:
     """Upsert ``source`` into ``layer.table`` by its key and swap in the new version."""
     _, key, cluster = PROD_TABLES[table]
     target = conform(wh.read(layer, table), table)
-    merged = merge_upsert(target, conform(source, table), key, null_safe=null_safe)
+    merged = merge_upsert(target, conform(source, table), key, null_safe=null_safe, check=check)
     wh.replace(layer, table, merged, cluster_by=cluster or None, key=key if cluster else None)
 
 
@@ -90,11 +90,19 @@ def key_uniqueness(wh: Warehouse, stage_layer: str = STAGE) -> DataFrame:
 
 
 def publish_all(wh: Warehouse, stage_layer: str = STAGE, layer: str = PROD) -> dict[str, int]:
-    """Check keys, quarantine over-wide customers, publish dimensions, then the fact."""
+    """Check keys, quarantine over-wide customers, publish dimensions, then the fact.
+
+    Every upsert's key conflicts are checked before the first table is swapped in, so a
+    conflict publishes nothing.
+    """
     wh.replace(REPORTS, "key_uniqueness", key_uniqueness(wh, stage_layer))
-    for t in DIMENSIONS + [FACT_TABLE]:
-        src = customer_source(wh, stage_layer) if t == "dim_customer" else wh.read(stage_layer, t)
-        publish_table(wh, t, src, layer)
+    sources = {t: customer_source(wh, stage_layer) if t == "dim_customer"
+               else wh.read(stage_layer, t) for t in DIMENSIONS + [FACT_TABLE]}
+    for t, src in sources.items():
+        key = PROD_TABLES[t][1]
+        check_source_keys(conform(wh.read(layer, t), t), conform(src, t), key, null_safe=True)
+    for t, src in sources.items():
+        publish_table(wh, t, src, layer, check=False)
     return {t: wh.read(layer, t).count() for t in DIMENSIONS + [FACT_TABLE]}
 
 

@@ -109,3 +109,20 @@ def test_goldens_from_shuffled_repeated_names(spark):
     assert {r.policy_type: r.policy_id for r in pol} == POLICY_GOLDEN
     prod = star.build_dim_insurance_products(staged).collect()
     assert {r.insurance_product_name: r.insurance_product_id for r in prod} == PRODUCT_GOLDEN
+
+
+def test_conflicting_fact_publishes_nothing(spark):
+    import pytest
+
+    from tessera.operators.merge import MergeConflictError
+
+    wh = Warehouse.fresh(spark, "test")
+    init_published(wh)
+    star.write_star(wh, _raw(spark, ONE_LOAD))
+    publish_all(wh)
+    before = {t: wh.read(PROD, t).count() for t in ("dim_date", "fact_insurance_transactions")}
+    fact = wh.read("stage", "fact_insurance_transactions")
+    wh.replace("stage", "fact_insurance_transactions", fact.unionByName(fact))
+    with pytest.raises(MergeConflictError):
+        publish_all(wh)
+    assert {t: wh.read(PROD, t).count() for t in before} == before
