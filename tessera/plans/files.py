@@ -44,6 +44,14 @@ def raw_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_batch(wh, landed_lines(spark, source_dir))
 
 
+def ingest_landing_folder(spark: SparkSession, folder: str, wh: Warehouse | None = None
+                          ) -> DataFrame:
+    """Batch-load the CSV files under a landing folder into RAW (files with a bad line are
+    skipped whole and reported); lines are numbered per file from the files themselves."""
+    wh = wh or Warehouse.fresh(spark, "ingest")
+    return ingest_batch(wh, landing.read_landing_folder(spark, folder))
+
+
 def raw_file_ingest_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-or-nothing load: every data line of every current file, or nothing if one is bad.
 
