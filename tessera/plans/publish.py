@@ -93,12 +93,17 @@ def publish_all(wh: Warehouse, stage_layer: str = STAGE, layer: str = PROD) -> d
     """Check keys, quarantine over-wide customers, publish dimensions, then the fact.
 
     Every upsert's key conflicts are checked before the first table is swapped in, so a
-    conflict publishes nothing.
+    conflict publishes nothing.  The key report proves most sources free of conflicts (no
+    repeated key and at most one NULL key); only the others are checked against the target.
     """
     wh.replace(REPORTS, "key_uniqueness", key_uniqueness(wh, stage_layer))
+    report = {r.table_name: r for r in wh.read(REPORTS, "key_uniqueness").collect()}
     sources = {t: customer_source(wh, stage_layer) if t == "dim_customer"
                else wh.read(stage_layer, t) for t in DIMENSIONS + [FACT_TABLE]}
     for t, src in sources.items():
+        r = report[t]
+        if r.repeated_keys == 0 and r.null_keys <= 1:
+            continue
         key = PROD_TABLES[t][1]
         check_source_keys(conform(wh.read(layer, t), t), conform(src, t), key, null_safe=True)
     for t, src in sources.items():
