@@ -6,9 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.publish import PROD, register_published
+from tessera.plans.publish import PRIOR_TABLES, PROD, register_published
 from tessera.plans.star import raw_table
-from tessera.schemas import FACT_TABLE, PROD_TABLES, RAW_HEADER_NAMES, RAW_SCHEMA
+from tessera.schemas import FACT_TABLE, PROD_TABLES, RAW_COLUMNS, RAW_HEADER_NAMES, RAW_SCHEMA
 from tessera.sources import landing
 from tessera.sources.csv_files import export_csv_gzip, land_csv, read_csv_typed
 from tessera.sources.tables import Warehouse, read_source
@@ -198,9 +198,11 @@ SELECT f.file_path, f.file_version,
 FROM files f LEFT JOIN agg a USING (file_path, file_version)
 """
 
-RAW_FILE_INGEST_SQL = f"""
-WITH cur AS ({CURRENT_LINES_SQL}),
-p AS (SELECT * FROM ({PARSED_LINES_SQL.replace('FROM landed_lines', 'FROM cur')}))
+def loaded_rows_sql(lines_relation: str) -> str:
+    """RAW rows of the files in ``lines_relation`` that have no bad line."""
+    parsed = PARSED_LINES_SQL.replace("FROM landed_lines", f"FROM {lines_relation}")
+    return f"""
+WITH p AS ({parsed})
 SELECT CAST(f[1] AS BIGINT) AS customer_id, CAST(f[2] AS BIGINT) AS age, f[3] AS gender,
   f[4] AS marital_status, f[5] AS education_level, f[6] AS geographic_information,
   f[7] AS occupation, CAST(f[8] AS BIGINT) AS income_level, f[9] AS behavioral_data,
@@ -213,3 +215,30 @@ FROM p
 WHERE (file_path, file_version) NOT IN (SELECT file_path, file_version FROM p
                                         WHERE reason IS NOT NULL)
 """
+
+
+RAW_FILE_INGEST_SQL = loaded_rows_sql(f"({CURRENT_LINES_SQL})")
+
+
+def _text_as_csv_reads_it(table: str, columns: list[tuple[str, object]]) -> str:
+    """A table's rows as they read back from CSV: empty text comes back as NULL."""
+    from pyspark.sql import types as T
+
+    cols = [f"nullif({n}, '') AS {n}" if isinstance(t, T.StringType) else n for n, t in columns]
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+LAND_RAW_CSV_SQL = _text_as_csv_reads_it("segmentation_raw", RAW_COLUMNS)
+
+EXPORT_TABLE_ROUNDTRIP_SQL = _text_as_csv_reads_it(
+    "prior_dim_customer", [(f.name, f.dataType) for f in PROD_TABLES["dim_customer"][0].fields])
+
+CLUSTERED_DIM_CUSTOMER_WRITE_SQL = "SELECT * FROM prior_dim_customer"
+
+TABLE_WRITE_MODES_SQL = """
+SELECT date_key, date, 2 * count(*) AS copies FROM prior_dim_date GROUP BY 1, 2
+"""
+
+EXPORT_PROD_LAYER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {p}"
+    for t, p in PRIOR_TABLES.items())

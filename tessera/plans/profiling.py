@@ -104,3 +104,19 @@ PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, "
     f"stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max "
     f"FROM segmentation_raw" for c in RAW_INTEGER_COLUMNS)
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT column_name, 'missing_count' AS metric, NULL::VARCHAR AS value,
+  missing_count::DOUBLE AS measure FROM ({PROFILE_MISSING_SQL})
+UNION ALL
+SELECT column_name, 'missing_pct', NULL, missing_pct::DOUBLE FROM ({PROFILE_MISSING_SQL})
+UNION ALL
+SELECT column_name, metric, NULL, measure FROM (
+  SELECT column_name, 'count' AS metric, count::DOUBLE AS measure FROM ({PROFILE_NUMERIC_SQL})
+  UNION ALL SELECT column_name, 'mean', mean FROM ({PROFILE_NUMERIC_SQL})
+  UNION ALL SELECT column_name, 'stddev', stddev FROM ({PROFILE_NUMERIC_SQL})
+  UNION ALL SELECT column_name, 'min', min FROM ({PROFILE_NUMERIC_SQL})
+  UNION ALL SELECT column_name, 'max', max FROM ({PROFILE_NUMERIC_SQL}))
+UNION ALL
+SELECT column_name, 'value_count', value, count::DOUBLE FROM ({PROFILE_VALUE_COUNTS_SQL})
+"""

@@ -321,3 +321,22 @@ FROM ({DIM_CUSTOMER_SQL}) d,
   LATERAL (SELECT CASE column_name {" ".join(f"WHEN '{c}' THEN d.{c}" for c in DIM_CUSTOMER_WIDTHS)} END AS value)
 WHERE length(value) > max_length
 """
+
+PUBLISH_PROD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in (
+        ("dim_customer", MERGE_DIM_CUSTOMER_SQL), ("dim_date", MERGE_DIM_DATE_SQL),
+        ("dim_geography", MERGE_DIM_GEOGRAPHY_SQL),
+        ("dim_insurance_products", MERGE_DIM_INSURANCE_PRODUCTS_SQL),
+        ("dim_policy", MERGE_DIM_POLICY_SQL), (FACT_TABLE, MERGE_FACT_TRANSACTIONS_SQL)))
+
+KEY_UNIQUENESS_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, '{key}' AS key_column, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count,
+  CAST(coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_keys,
+  count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS repeated_keys
+FROM (SELECT {key} AS k, count(*) AS n FROM ({sql}) GROUP BY 1)"""
+    for name, key, sql in (
+        ("dim_customer", "customer_sk", DIM_CUSTOMER_SQL), ("dim_date", "date_key", DIM_DATE_SQL),
+        ("dim_geography", "subdivision_id", DIM_GEOGRAPHY_SQL),
+        ("dim_insurance_products", "insurance_product_id", DIM_INSURANCE_PRODUCTS_SQL),
+        ("dim_policy", "policy_id", DIM_POLICY_SQL),
+        (FACT_TABLE, "customer_sk", FACT_TRANSACTIONS_SQL)))

@@ -353,3 +353,10 @@ WHERE geographic_information IS NOT NULL AND policy_type IS NOT NULL
   AND purchase_history IS NOT NULL
 GROUP BY 1, 2
 """
+
+BUILD_STAR_SCHEMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in (
+        (STAGED_TABLE, STAGED_ROWS_SQL), ("dim_customer", STAGED_ROWS_SQL),
+        ("dim_geography", DIM_GEOGRAPHY_SQL), ("dim_policy", DIM_POLICY_SQL),
+        ("dim_insurance_products", DIM_INSURANCE_PRODUCTS_SQL), ("dim_date", DIM_DATE_SQL),
+        (FACT_TABLE, FACT_TRANSACTIONS_SQL)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.files import landed_lines
+from tessera.plans.files import PARSED_LINES_SQL, landed_lines, loaded_rows_sql
 from tessera.plans.star import raw_table
 from tessera.sources.tables import new_run_root
 from tessera.streaming import aggregates
@@ -90,3 +90,39 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, count(*) AS fil
 FROM (SELECT DISTINCT ON (event_id) event_id, event_time, size_bytes FROM landed_files)
 GROUP BY 1
 """
+
+FIRST_NOTIFICATIONS_SQL = """
+SELECT file_path, file_version, received_at AS first_received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY received_at, event_id) AS rn
+  FROM landed_files) WHERE rn = 1
+"""
+
+NOTIFIED_LINES_SQL = f"""
+SELECT l.* FROM landed_lines l
+JOIN ({FIRST_NOTIFICATIONS_SQL}) n USING (file_path, file_version)
+"""
+
+RAW_STREAM_INGEST_SQL = loaded_rows_sql(f"({NOTIFIED_LINES_SQL})")
+
+RAW_TABLE_UNION_SQL = f"""
+SELECT * FROM segmentation_raw
+UNION ALL
+SELECT * FROM ({RAW_STREAM_INGEST_SQL})
+"""
+
+STREAM_PREMIUM_BY_PLACE_SQL = f"""
+SELECT geographic_information, count(*) AS row_count,
+  CAST(sum(premium_amount) AS BIGINT) AS total_premium
+FROM ({RAW_STREAM_INGEST_SQL}) GROUP BY 1
+"""
+
+STREAM_LOAD_HISTORY_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL.replace("FROM landed_lines", f"FROM ({NOTIFIED_LINES_SQL})")}),
+st AS (SELECT file_path, count(*) AS data_lines, count(reason) AS bad_lines FROM p GROUP BY 1)
+SELECT n.file_path, n.file_version, n.first_received_at,
+  (SELECT count(*) FROM landed_files f WHERE f.file_path = n.file_path) AS notifications,
+  CASE WHEN coalesce(st.bad_lines, 0) = 0 THEN 'LOADED' ELSE 'SKIPPED' END AS status,
+  CASE WHEN coalesce(st.bad_lines, 0) = 0 THEN coalesce(st.data_lines, 0) ELSE 0 END
+    AS rows_loaded
+FROM ({FIRST_NOTIFICATIONS_SQL}) n LEFT JOIN st USING (file_path)
+"""

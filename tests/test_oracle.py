@@ -48,6 +48,15 @@ CASES = [
     (files.raw_load_report, files.RAW_LOAD_REPORT_SQL),
     (files.rejected_csv_lines, files.REJECTED_CSV_LINES_SQL),
     (streams.notification_dedup, streams.NOTIFICATION_DEDUP_SQL),
+    (streams.raw_stream_ingest, streams.RAW_STREAM_INGEST_SQL),
+    (streams.stream_load_history, streams.STREAM_LOAD_HISTORY_SQL),
+    (files.land_raw_csv, files.LAND_RAW_CSV_SQL),
+    (files.export_table_roundtrip, files.EXPORT_TABLE_ROUNDTRIP_SQL),
+    (files.table_write_modes, files.TABLE_WRITE_MODES_SQL),
+    (files.export_prod_layer, files.EXPORT_PROD_LAYER_SQL),
+    (star.build_star_schema, star.BUILD_STAR_SCHEMA_SQL),
+    (publish.publish_prod, publish.PUBLISH_PROD_SQL),
+    (profiling.data_quality_report, profiling.DATA_QUALITY_REPORT_SQL),
 ]
 
 
