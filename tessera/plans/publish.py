@@ -340,3 +340,25 @@ FROM (SELECT {key} AS k, count(*) AS n FROM ({sql}) GROUP BY 1)"""
         ("dim_insurance_products", "insurance_product_id", DIM_INSURANCE_PRODUCTS_SQL),
         ("dim_policy", "policy_id", DIM_POLICY_SQL),
         (FACT_TABLE, "customer_sk", FACT_TRANSACTIONS_SQL)))
+
+
+def _change_summary_sql(name: str, source_sql: str, target: str) -> str:
+    schema, key, _ = PROD_TABLES[name]
+    cols = [f.name for f in schema.fields]
+    same = " AND ".join(f"s.{c} IS NOT DISTINCT FROM t.{c}" for c in cols)
+    return f"""SELECT '{name}' AS table_name,
+  count(*) FILTER (WHERE s_in AND t_in IS NULL) AS inserted,
+  count(*) FILTER (WHERE s_in AND t_in AND NOT ({same})) AS updated,
+  count(*) FILTER (WHERE s_in AND t_in AND ({same})) AS unchanged,
+  count(*) FILTER (WHERE t_in AND s_in IS NULL) AS kept
+FROM (SELECT *, true AS s_in FROM ({source_sql})) s
+FULL OUTER JOIN (SELECT *, true AS t_in FROM {target}) t
+  ON s.{key} IS NOT DISTINCT FROM t.{key}"""
+
+
+PUBLISH_CHANGE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    _change_summary_sql(name, sql, PRIOR_TABLES[name]) for name, sql in (
+        ("dim_customer", FITTING_DIM_CUSTOMER_SQL), ("dim_date", DIM_DATE_SQL),
+        ("dim_geography", DIM_GEOGRAPHY_SQL),
+        ("dim_insurance_products", DIM_INSURANCE_PRODUCTS_SQL),
+        ("dim_policy", DIM_POLICY_SQL), (FACT_TABLE, FACT_TRANSACTIONS_SQL)))
