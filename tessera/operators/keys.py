@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.codes import concat_key
 from tessera.operators.sizing import at_most
 from tessera.sources.tables import shared_dir
 
@@ -77,5 +78,4 @@ def prefixed_sequence(df: DataFrame, order: list[Column], prefix: str, id_column
         keyed = df.withColumn(tmp, F.row_number().over(Window.orderBy(*order)).cast("long"))
     else:
         keyed = consecutive_keys(df, order, tmp, partitions, work_dir)
-    return keyed.withColumn(id_column, F.concat_ws("-", F.lit(prefix), F.col(tmp).cast("string"))
-                            ).drop(tmp)
+    return keyed.withColumn(id_column, concat_key(prefix, tmp)).drop(tmp)

@@ -11,7 +11,7 @@ from tessera.plans.star import raw_table
 from tessera.schemas import FACT_TABLE, PROD_TABLES, RAW_COLUMNS, RAW_HEADER_NAMES, RAW_SCHEMA
 from tessera.sources import landing
 from tessera.sources.csv_files import export_csv_gzip, land_csv, read_csv_typed
-from tessera.sources.tables import Warehouse, read_source
+from tessera.sources.tables import Warehouse, read_source, write_modes_table
 
 RAW = "raw"
 QUARANTINE = "quarantine"
@@ -140,18 +140,20 @@ def table_write_modes(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "modes")
     df = read_source(spark, source_dir, "prior_dim_date").select("date_key", "date")
     path = f"{wh.root}/modes/dim_date"
-    df.write.mode("errorifexists").parquet(path)
-    df.write.mode("append").parquet(path)
-    df.write.mode("ignore").parquet(path)
+    write_modes_table(df, path, "errorifexists")
+    write_modes_table(df, path, "append")
+    write_modes_table(df, path, "ignore")
     try:
-        df.write.mode("errorifexists").parquet(path)
+        write_modes_table(df, path, "errorifexists")
         raise RuntimeError("error-if-exists wrote into an existing table")
     except AnalysisException:
         pass
     copies = (spark.read.parquet(path).groupBy("date_key", "date")
               .agg(F.count(F.lit(1)).alias("copies")))
     wh.replace(REPORTS, "write_modes", copies)
-    df.write.mode("overwrite").parquet(path)
+    write_modes_table(df, path, "overwrite")
+    if spark.read.parquet(path).count() != df.count():
+        raise RuntimeError("overwrite did not leave every row once")
     return wh.read(REPORTS, "write_modes")
 
 

@@ -125,10 +125,6 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
-    def register(self, layer: str, table: str, df: DataFrame) -> str:
-        """Store an input DataFrame as a table of a layer (a copy in this warehouse)."""
-        return self.replace(layer, table, df)
-
     def tables(self, layer: str) -> list[str]:
         """Names of the catalog tables of a layer; temporary views are left out."""
         return sorted(t.name for t in self.spark.catalog.listTables(self.database(layer))

@@ -126,3 +126,18 @@ def test_conflicting_fact_publishes_nothing(spark):
     with pytest.raises(MergeConflictError):
         publish_all(wh)
     assert {t: wh.read(PROD, t).count() for t in before} == before
+
+
+def test_flagship_from_stored_star_equals_direct(spark):
+    wh = Warehouse.fresh(spark, "test")
+    raw = _raw(spark, ONE_LOAD)
+    star.write_star(wh, raw)
+    from_star = star.premium_by_place_policy_from_star(
+        wh.read("stage", "fact_insurance_transactions"),
+        wh.read("stage", "stg_customer_segmentation_data"), wh.read("stage", "dim_geography"))
+    direct = (star.staged_rows(raw).where(star.has_fact())
+              .groupBy(F.col("geographic_information").alias("subdivision_name"), "policy_type")
+              .agg(F.count(F.lit(1)).alias("facts"),
+                   F.sum("premium_amount").alias("total_premium")))
+    assert sorted(map(tuple, from_star.collect())) == sorted(map(tuple, direct.collect()))
+    assert sum(r.facts for r in direct.collect()) == 4
