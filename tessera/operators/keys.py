@@ -26,23 +26,32 @@ _POSITION_BITS = 33
 
 
 def consecutive_keys(df: DataFrame, order: list[Column], key: str,
-                     partitions: int | None = None, work_dir: str | None = None) -> DataFrame:
+                     partitions: int | None = None, work_dir: str | None = None,
+                     split_ties: bool = True) -> DataFrame:
     """Add ``key`` = 1..N following ``order``; ties beyond ``order`` are broken arbitrarily.
 
     ``order`` should be a total order of the distinct rows that matter; fully equal rows
     are interchangeable.  The result has the input columns followed by ``key``.  The
     tagged rows are stored under ``work_dir`` (default: a new folder in the shared
     working folder).
+
+    With ``split_ties`` a position-based tie-breaker spreads a block of identical rows over
+    several partitions; positions are reproducible when the input is read in a fixed order
+    per partition, as a file scan is.  Turn it off for inputs whose rows are already
+    distinct under ``order`` (for example after ``distinct()``), so the partitioning depends
+    on content alone.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     tie = "_tessera_tie"
-    tagged = (df.withColumn(tie, F.monotonically_increasing_id())
-              .repartitionByRange(n, *order, F.col(tie))
-              .sortWithinPartitions(*order, F.col(tie))
-              .withColumn("_tessera_row", F.monotonically_increasing_id())
-              .drop(tie))
+    full = [*order, F.col(tie)] if split_ties else list(order)
+    base = df.withColumn(tie, F.monotonically_increasing_id()) if split_ties else df
+    tagged = (base.repartitionByRange(n, *full)
+              .sortWithinPartitions(*full)
+              .withColumn("_tessera_row", F.monotonically_increasing_id()))
+    if split_ties:
+        tagged = tagged.drop(tie)
     work = work_dir or f"{shared_dir(spark)}/tessera/_keys-{uuid.uuid4().hex[:12]}"
     tagged.write.mode("errorifexists").parquet(work)
     frozen = spark.read.parquet(work)
@@ -69,13 +78,13 @@ def prefixed_sequence(df: DataFrame, order: list[Column], prefix: str, id_column
                       partitions: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Number rows 1..M by ``order`` and write the number as ``<prefix>-<n>``, unpadded.
 
-    Dimension member sets are usually small: when the set is checked to hold at most
-    ``SMALL_SET_ROWS`` rows it is numbered by a single window; otherwise by
-    :func:`consecutive_keys`.
+    The rows must be distinct under ``order`` (dimension members are).  Member sets are
+    usually small: when the set is checked to hold at most ``SMALL_SET_ROWS`` rows it is
+    numbered by a single window; otherwise by :func:`consecutive_keys`.
     """
     tmp = "_tessera_seq"
     if at_most(df, SMALL_SET_ROWS):
         keyed = df.withColumn(tmp, F.row_number().over(Window.orderBy(*order)).cast("long"))
     else:
-        keyed = consecutive_keys(df, order, tmp, partitions, work_dir)
+        keyed = consecutive_keys(df, order, tmp, partitions, work_dir, split_ties=False)
     return keyed.withColumn(id_column, concat_key(prefix, tmp)).drop(tmp)

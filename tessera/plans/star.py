@@ -7,6 +7,8 @@ The staged table is written once and every later table is derived from what was
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,14 @@ def stage_order() -> list[Column]:
             + [F.col(n).asc_nulls_last() for n in rest])
 
 
-def build_staged(raw: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Staged table: customer_sk 1..N in :func:`stage_order`, then the 20 staged columns."""
-    keyed = consecutive_keys(staged_rows(raw), stage_order(), "customer_sk", partitions)
+def build_staged(raw: DataFrame, partitions: int | None = None, work_dir: str | None = None
+                 ) -> DataFrame:
+    """Staged table: customer_sk 1..N in :func:`stage_order`, then the 20 staged columns.
+
+    ``raw`` should be a file scan (or a union of scans) so that the tie-breaker between
+    identical rows is reproducible if a task is re-run."""
+    keyed = consecutive_keys(staged_rows(raw), stage_order(), "customer_sk", partitions,
+                             work_dir)
     return keyed.select(*STAGED_NAMES)
 
 
@@ -129,7 +136,8 @@ def build_rejected_facts(staged: DataFrame) -> DataFrame:
 
 def write_staged(wh: Warehouse, raw: DataFrame, layer: str = STAGE) -> DataFrame:
     """Number and store the staged table once; return the stored table."""
-    wh.replace(layer, STAGED_TABLE, build_staged(raw))
+    work = f"{wh.root}/_work/keys-{uuid.uuid4().hex[:12]}"
+    wh.replace(layer, STAGED_TABLE, build_staged(raw, work_dir=work))
     return wh.read(layer, STAGED_TABLE)
 
 

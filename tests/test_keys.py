@@ -50,3 +50,11 @@ def test_empty_input(spark):
 def test_keys_property(spark, rows, partitions):
     if rows:
         _check(spark, rows, partitions)
+
+
+def test_content_only_partitioning_for_distinct_rows(spark):
+    names = [f"name{i:03d}" for i in range(300)] + [None]
+    df = spark.createDataFrame([(n,) for n in reversed(names)], "n string").repartition(5)
+    keyed = consecutive_keys(df, [F.col("n").asc_nulls_last()], "k", 7, split_ties=False)
+    got = sorted((r.k, r.n) for r in keyed.collect())
+    assert got == [(i + 1, n) for i, n in enumerate(names)]
