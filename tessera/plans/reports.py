@@ -275,3 +275,13 @@ FROM (SELECT purchase_history, CASE WHEN purchase_history IS NULL THEN 'MISSING'
     ELSE 'INVALID' END AS format_class FROM segmentation_raw)
 GROUP BY 1
 """
+
+PLACE_NAME_VARIANTS_SQL = r"""
+SELECT normalized_name, count(*) AS variants, CAST(sum(n) AS BIGINT) AS row_count,
+  list_sort(list(geographic_information)) AS variant_list
+FROM (SELECT geographic_information, count(*) AS n,
+        lower(regexp_replace(geographic_information, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+          AS normalized_name
+      FROM segmentation_raw WHERE geographic_information IS NOT NULL GROUP BY 1)
+GROUP BY 1 HAVING count(*) >= 2
+"""

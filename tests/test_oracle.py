@@ -37,6 +37,7 @@ CASES = [
     (reports.value_anomalies, reports.VALUE_ANOMALIES_SQL),
     (reports.raw_duplicate_rows, reports.RAW_DUPLICATE_ROWS_SQL),
     (reports.date_format_audit, reports.DATE_FORMAT_AUDIT_SQL),
+    (reports.place_name_variants, reports.PLACE_NAME_VARIANTS_SQL),
     (publish.merge_dim_customer, publish.MERGE_DIM_CUSTOMER_SQL),
     (publish.merge_dim_policy, publish.MERGE_DIM_POLICY_SQL),
     (publish.merge_fact_transactions, publish.MERGE_FACT_TRANSACTIONS_SQL),
