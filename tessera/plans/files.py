@@ -221,6 +221,13 @@ WHERE (file_path, file_version) NOT IN (SELECT file_path, file_version FROM p
 
 RAW_FILE_INGEST_SQL = loaded_rows_sql(f"({CURRENT_LINES_SQL})")
 
+RAW_FILE_INGEST_STRICT_SQL = f"""
+SELECT * FROM ({RAW_FILE_INGEST_SQL})
+WHERE NOT EXISTS (SELECT 1 FROM ({PARSED_LINES_SQL.replace("FROM landed_lines",
+                                                           f"FROM ({CURRENT_LINES_SQL})")})
+                  WHERE reason IS NOT NULL)
+"""
+
 
 def _text_as_csv_reads_it(table: str, columns: list[tuple[str, object]]) -> str:
     """A table's rows as they read back from CSV: empty text comes back as NULL."""

@@ -120,3 +120,13 @@ SELECT column_name, metric, NULL, measure FROM (
 UNION ALL
 SELECT column_name, 'value_count', value, count::DOUBLE FROM ({PROFILE_VALUE_COUNTS_SQL})
 """
+
+COLUMN_TYPES_SQL = """
+SELECT CAST(column_index AS INTEGER) AS position, column_name,
+  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+    WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date'
+    ELSE lower(data_type) END AS data_type,
+  data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE')
+    OR data_type LIKE 'DECIMAL%' AS is_numeric
+FROM duckdb_columns() WHERE table_name = 'segmentation_raw'
+"""
