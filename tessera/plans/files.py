@@ -33,7 +33,8 @@ def ingest_batch(wh: Warehouse, lines: DataFrame) -> DataFrame:
     wh.replace(REPORTS, "raw_load_report",
                landing.file_status(landing.parse_lines(current), landing.files_of(current)))
     folder = wh.folder(RAW, BATCH_TABLE)
-    landing.loadable_rows(current).write.mode("append").parquet(folder)
+    status = wh.read(REPORTS, "raw_load_report")
+    landing.loadable_rows(current, status).write.mode("append").parquet(folder)
     wh.point(RAW, BATCH_TABLE, folder)
     return wh.read(RAW, BATCH_TABLE)
 

@@ -99,13 +99,21 @@ def files_of(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "file_version").distinct()
 
 
-def loadable_rows(lines: DataFrame) -> DataFrame:
-    """RAW rows of every file version in ``lines`` that has no bad line."""
+def loadable_rows(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """RAW rows of every file version in ``lines`` that has no bad line.
+
+    ``status`` is an already stored :func:`file_status` of the same lines; when given, the
+    skipped files come from it (one row per file) instead of from another parse.
+    """
     parsed = parse_lines(lines)
-    bad_files = parsed.where(F.col("reason").isNotNull()).select(
-        "file_path", "file_version").distinct()
-    good = parsed.join(broadcast_if_small(bad_files), ["file_path", "file_version"],
-                       "left_anti")
+    if status is not None:
+        bad_files = status.where(F.col("status") == "SKIPPED").select(
+            "file_path", "file_version")
+    else:
+        bad_files = parsed.where(F.col("reason").isNotNull()).select(
+            "file_path", "file_version").distinct()
+    good = parsed.where(F.col("reason").isNull()).join(
+        broadcast_if_small(bad_files), ["file_path", "file_version"], "left_anti")
     return good.select(*RAW_NAMES)
 
 
