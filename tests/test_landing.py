@@ -113,3 +113,26 @@ def test_export_gzip_round_trip(spark, scratch):
     back = read_csv_typed(spark, path, RAW_SCHEMA, header=False)
     assert _as_set(back.collect()) == _as_set(df.collect())
     assert back.select(*RAW_NAMES).where(F.col("gender") == " Female").count() == 1
+
+
+def test_export_layer_skips_temporary_views(spark, scratch):
+    from tessera.plans.files import export_layer
+    from tessera.sources.tables import Warehouse
+
+    wh = Warehouse.fresh(spark, "test")
+    wh.replace("prod", "dim_policy", spark.createDataFrame([("G", "Group,x"), (None, None)],
+                                                           "policy_id string, policy_type string"))
+    spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("scratch_view")
+    got = {r.table_name: r.row_count for r in export_layer(wh, "prod",
+                                                             os.path.join(scratch, "out")).collect()}
+    assert got == {"dim_policy": 2}
+
+
+def test_strict_job_loads_everything_when_clean(spark, scratch):
+    from tessera.plans.files import raw_file_ingest_strict
+
+    lines = _lines(spark, {("a.csv", 1): [GOOD, QUOTED], ("b.csv", 1): [SHORT],
+                           ("b.csv", 2): [EMPTY_ID]})
+    lines.write.parquet(os.path.join(scratch, "landed_lines.parquet"))
+    rows = raw_file_ingest_strict(spark, scratch).collect()
+    assert sorted(r.customer_id or 0 for r in rows) == [0, 10, 11]
