@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import date_key, parse_purchase_date, prefix_code, suffix_code
 from tessera.operators.keys import consecutive_keys, prefixed_sequence
-from tessera.operators.sizing import BROADCAST_ROW_LIMIT
+from tessera.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 from tessera.schemas import (DIM_CUSTOMER_NAMES, FACT_TABLE, RAW_NAMES, STAGED_NAMES,
                              STAGED_TABLE)
 from tessera.sources.tables import Warehouse, read_source
@@ -256,8 +256,8 @@ def premium_by_place_policy(spark: SparkSession, source_dir: str) -> DataFrame:
 def premium_by_place_policy_from_star(fact: DataFrame, staged: DataFrame,
                                       geography: DataFrame) -> DataFrame:
     """The same report read from stored star tables (fact, staged rows and places)."""
-    places = F.broadcast(geography.select(F.col("subdivision_id").alias("geographic_id"),
-                                          "subdivision_name"))
+    places = broadcast_if_small(geography.select(
+        F.col("subdivision_id").alias("geographic_id"), "subdivision_name"))
     policy = staged.select("customer_sk", "policy_type")
     return (fact.join(places, "geographic_id").join(policy, "customer_sk")
             .groupBy("subdivision_name", "policy_type")
