@@ -25,6 +25,20 @@ from tessera.sources.tables import shared_dir
 _POSITION_BITS = 33
 
 
+def range_tagged(df: DataFrame, order: list[Column], partitions: int | None = None,
+                 split_ties: bool = True) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, tagged with ``_tessera_row``
+    (partition index in the upper bits, position in the lower bits)."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tie = "_tessera_tie"
+    full = [*order, F.col(tie)] if split_ties else list(order)
+    base = df.withColumn(tie, F.monotonically_increasing_id()) if split_ties else df
+    tagged = (base.repartitionByRange(n, *full)
+              .sortWithinPartitions(*full)
+              .withColumn("_tessera_row", F.monotonically_increasing_id()))
+    return tagged.drop(tie) if split_ties else tagged
+
+
 def consecutive_keys(df: DataFrame, order: list[Column], key: str,
                      partitions: int | None = None, work_dir: str | None = None,
                      split_ties: bool = True) -> DataFrame:
@@ -42,16 +56,8 @@ def consecutive_keys(df: DataFrame, order: list[Column], key: str,
     on content alone.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    tie = "_tessera_tie"
-    full = [*order, F.col(tie)] if split_ties else list(order)
-    base = df.withColumn(tie, F.monotonically_increasing_id()) if split_ties else df
-    tagged = (base.repartitionByRange(n, *full)
-              .sortWithinPartitions(*full)
-              .withColumn("_tessera_row", F.monotonically_increasing_id()))
-    if split_ties:
-        tagged = tagged.drop(tie)
+    tagged = range_tagged(df, order, partitions, split_ties)
     work = work_dir or f"{shared_dir(spark)}/tessera/_keys-{uuid.uuid4().hex[:12]}"
     tagged.write.mode("errorifexists").parquet(work)
     frozen = spark.read.parquet(work)
