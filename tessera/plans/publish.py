@@ -224,11 +224,14 @@ def key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def width_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every staged customer value longer than its published width, stored in quarantine."""
+    """Every staged customer value longer than its published width, stored in quarantine.
+
+    The customer dimension is a projection of the stored staged table, so it is derived
+    on the fly rather than written first."""
     wh = Warehouse.fresh(spark, "publish")
-    staged = write_staged(wh, raw_table(spark, source_dir))
-    wh.replace(STAGE, "dim_customer", build_dim_customer(staged))
-    customer_source(wh)
+    dim = build_dim_customer(write_staged(wh, raw_table(spark, source_dir)))
+    wh.replace(QUARANTINE, "width_violations",
+               width_violations(dim, DIM_CUSTOMER_WIDTHS, "customer_sk"))
     return wh.read(QUARANTINE, "width_violations")
 
 
