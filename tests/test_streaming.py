@@ -101,3 +101,23 @@ def test_hourly_arrivals_and_dedup(spark, scratch):
     d = {r.event_id: (r.deliveries, r.lag_seconds)
          for r in aggregates.latest_snapshot(spark, out2).collect()}
     assert d == {1: (2, 30.0), 2: (1, 30.0)}
+
+
+def test_several_micro_batches_in_one_run(spark, scratch):
+    lines = _lines(spark)
+    notes = os.path.join(scratch, "notes")
+    _drop(spark, notes, "n1", [_notice(1, "f1.csv", 1, 0)])
+    _drop(spark, notes, "n2", [_notice(2, "f1.csv", 2, 5), _notice(1, "f1.csv", 1, 0)])
+    _drop(spark, notes, "n3", [_notice(3, "f2.csv", 1, 7)])
+    layout = StreamLayout(os.path.join(scratch, "ingest"))
+    rows = run_ingest(spark, notification_source(spark, notes + "/*", "*.parquet"), lines,
+                      layout)
+    assert sorted(r.premium_amount for r in rows.collect()) == [1, 2, 3, 4]
+    log = read_log_batches(spark, layout)
+    assert log == 3
+
+
+def read_log_batches(spark, layout):
+    from tessera.streaming.ingest import read_log
+
+    return read_log(spark, layout).select("batch_id").distinct().count()
