@@ -136,3 +136,39 @@ def test_strict_job_loads_everything_when_clean(spark, scratch):
     lines.write.parquet(os.path.join(scratch, "landed_lines.parquet"))
     rows = raw_file_ingest_strict(spark, scratch).collect()
     assert sorted(r.customer_id or 0 for r in rows) == [0, 10, 11]
+
+
+def test_second_upload_adds_new_files_and_keeps_old_ones(spark, scratch):
+    folder = os.path.join(scratch, "inbound")
+    df = _odd_raw(spark)
+
+    def snapshot():
+        out = {}
+        for root, _, names in os.walk(folder):
+            for n in names:
+                if n.endswith(".csv"):
+                    path = os.path.join(root, n)
+                    with open(path, "rb") as fh:
+                        out[path] = fh.read()
+        return out
+
+    land_csv(df, folder, RAW_HEADER_NAMES)
+    first = snapshot()
+    land_csv(df, folder, RAW_HEADER_NAMES)
+    second = snapshot()
+    assert set(first) < set(second)
+    assert all(second[p] == body for p, body in first.items())
+    assert all(body.decode().splitlines()[0] == HEADER for body in second.values() if body)
+
+
+def test_folder_ingest_skips_bad_files(spark, scratch):
+    from tessera.plans.files import ingest_landing_folder
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for name, body in (("good.csv", [GOOD, QUOTED]), ("bad.csv", [GOOD, SHORT]),
+                       ("empty.csv", [])):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join([HEADER] + body) + "\n")
+    rows = ingest_landing_folder(spark, folder).collect()
+    assert sorted(r.customer_id for r in rows) == [10, 11]
