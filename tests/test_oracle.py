@@ -58,6 +58,24 @@ CASES = [
     (star.build_star_schema, star.BUILD_STAR_SCHEMA_SQL),
     (publish.publish_prod, publish.PUBLISH_PROD_SQL),
     (profiling.data_quality_report, profiling.DATA_QUALITY_REPORT_SQL),
+    (profiling.column_types, profiling.COLUMN_TYPES_SQL),
+    (profiling.row_count, profiling.ROW_COUNT_SQL),
+    (profiling.filter_missing, profiling.FILTER_MISSING_SQL),
+    (star.dim_customer, star.DIM_CUSTOMER_SQL),
+    (reports.monthly_premium_by_product, reports.MONTHLY_PREMIUM_BY_PRODUCT_SQL),
+    (reports.customer_purchase_summary, reports.CUSTOMER_PURCHASE_SUMMARY_SQL),
+    (reports.premium_rate_by_policy, reports.PREMIUM_RATE_BY_POLICY_SQL),
+    (reports.age_band_by_segment, reports.AGE_BAND_BY_SEGMENT_SQL),
+    (publish.merge_dim_date, publish.MERGE_DIM_DATE_SQL),
+    (publish.merge_dim_geography, publish.MERGE_DIM_GEOGRAPHY_SQL),
+    (publish.merge_dim_insurance_products, publish.MERGE_DIM_INSURANCE_PRODUCTS_SQL),
+    (publish.publish_change_summary, publish.PUBLISH_CHANGE_SUMMARY_SQL),
+    (publish.key_uniqueness_check, publish.KEY_UNIQUENESS_CHECK_SQL),
+    (files.raw_file_ingest_strict, files.RAW_FILE_INGEST_STRICT_SQL),
+    (files.clustered_dim_customer_write, files.CLUSTERED_DIM_CUSTOMER_WRITE_SQL),
+    (streams.raw_table_union, streams.RAW_TABLE_UNION_SQL),
+    (streams.stream_premium_by_place, streams.STREAM_PREMIUM_BY_PLACE_SQL),
+    (streams.landing_hourly_arrivals, streams.LANDING_HOURLY_ARRIVALS_SQL),
 ]
 
 
