@@ -16,6 +16,15 @@ from tessera.llm.staging import stored
 from tessera.sources.tables import read_source
 
 
+# Documents that a Python task gets at a time: executors run several tasks beside their heap.
+BATCH_ROWS = "500"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batch size; a stage's result is computed after it returns."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id has a verdict to keep it."""
     keep = verdicts.where("kept").select(F.col("doc_id").alias("_id")).distinct()
@@ -29,11 +38,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably of low quality or toxic."""
+    _small_batches(spark)
     return _kept(docs, quality.classify(docs, read_source(spark, sf_dir, "labels")))
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    _small_batches(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
@@ -44,6 +55,7 @@ def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2,048."""
+    _small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 

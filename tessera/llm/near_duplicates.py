@@ -148,8 +148,10 @@ def _common(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
 
 def _compare_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in whole_groups(batches, "cell"):
-        hashes, starts = shingle_hashes(rows["text"].tolist())
-        sets = [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        sets = []
+        for at in range(0, len(rows), BATCH):
+            hashes, starts = shingle_hashes(rows["text"].iloc[at:at + BATCH].tolist())
+            sets += [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
         size = np.array([len(s) for s in sets], np.float32)
         copies, key, block = (rows[c].to_numpy() for c in ("copies", "text_key", "block"))
         bounds = np.flatnonzero(np.diff(rows["cell"].to_numpy(), prepend=-1, append=-1) != 0)

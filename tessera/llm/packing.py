@@ -25,12 +25,16 @@ from tessera.sources.tables import read_source
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 # Words whose ids a task remembers; then it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
+BATCH = 1000
+MARKS = ".,;:!?#$%&*|"
 
 
 class WordIds(dict):
-    """Word -> its ids as little-endian 32-bit integers, by a tokenizer that never joins text
-    across white space, so each distinct word is encoded once."""
+    """Word -> its ids as little-endian 32-bit integers, each distinct word encoded once.
+
+    For tokenizers that lower the case and never join text across white space, nor letters with
+    marks."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -44,12 +48,22 @@ class WordIds(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self[""] = b""
-        new = list(set().union(*texts).difference(self))
-        for at in range(0, len(new), 50_000):
-            part = new[at:at + 50_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False),
-                                  strict=True):
-                self[word] = np.array(code.ids, "<u4").tobytes()
+        words = list(set().union(*texts).difference(self))
+        cores = [self._core(w) for w in words]
+        marks = [w[len(c):] for w, c in zip(words, cores, strict=True)]
+        new = list(set(cores).union(marks).difference(self))
+        for at in range(0, len(new), 5000):
+            part = new[at:at + 5000]
+            codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.update(zip(part, [np.array(c.ids, "<u4").tobytes() for c in codes], strict=True))
+        for word, core, mark in zip(words, cores, marks, strict=True):
+            self[word] = self[core] + self[mark] if mark else self[core]
+
+    @staticmethod
+    def _core(word: str) -> str:
+        """A plain word in lower case without the marks after it, which many forms share."""
+        core = word.rstrip(MARKS)
+        return core.lower() if core.isalpha() and max(core) < "\u0100" else word
 
 
 def words_of(text: str | None) -> list[str]:
@@ -69,8 +83,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
         known = WordIds(tokenizer_file)
         end = np.array([SEPARATOR_ID], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at:at + 2000]
+            for at in range(0, len(batch), BATCH):
+                part = batch.iloc[at:at + BATCH]
                 texts = [words_of(t) for t in part["text"]]
                 known.learn(texts)
                 out = []

@@ -45,8 +45,10 @@ def features(text: str | None) -> set[str]:
 
 def _word_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(w, int(g)) for t, g in zip(batch["text"], batch["good"], strict=True) for w in features(t)]
-        yield pd.DataFrame(rows, columns=["word", "good"])
+        for at in range(0, len(batch), 200):
+            part = batch.iloc[at:at + 200]
+            rows = [(w, int(g)) for t, g in zip(part["text"], part["good"], strict=True) for w in features(t)]
+            yield pd.DataFrame(rows, columns=["word", "good"])
 
 
 def _smallest_shingle(texts: pd.Series) -> pd.Series:
