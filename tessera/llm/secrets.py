@@ -118,11 +118,18 @@ def masked(docs: DataFrame) -> DataFrame:
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda a: F.concat(a["out"], F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
     found = F.size("spans") > 0
-    out = with_spans(docs.select("*")).withColumn("text", F.when(found, clean).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(found, F.length("text").cast(docs.schema["n_chars"].dataType))
-                             .otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+    whole = with_spans(docs.select(F.struct("*").alias("_doc"), "text")).withColumn(
+        "_clean", F.when(found, clean).otherwise(F.col("text")))
+
+    def column(name: str) -> Column:
+        own = F.col(f"_doc.`{name}`")
+        if name == "text":
+            return F.col("_clean").alias(name)
+        if name == "n_chars":
+            return F.when(found, F.length("_clean").cast(docs.schema[name].dataType)).otherwise(own).alias(name)
+        return own.alias(name)
+
+    return whole.select(*[column(c) for c in docs.columns])
 
 
 def _listed(spans: str) -> Column:
