@@ -1,7 +1,7 @@
 """Comma-separated text, parsed and written with built-in expressions.
 
-A field is either a double-quoted run, in which a doubled quote stands for one quote and
-commas are data, or any run of characters without a comma.  Quotes are removed on reading
+A field is either a double-quoted run up to a comma or the end, in which a doubled quote stands
+for one quote and commas are data, or any run of characters without a comma, kept exactly.  Quotes are removed on reading
 and an empty field is NULL.  Writing quotes every value that holds a comma, a quote, a line
 break, surrounding blanks, or is empty, so that empty text and NULL stay distinct.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # Matched against ',' + line: every field is a comma followed by a quoted run or by the
 # unquoted text up to the next comma (group 1), so empty leading fields are kept.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 # An optional minus and decimal digits; the 64-bit range is checked by try_cast.
 BIGINT_PATTERN = r"^-?[0-9]+\z"
 
@@ -29,7 +30,7 @@ def csv_fields(line: Column | str) -> Column:
 
 def csv_field(raw_field: Column) -> Column:
     """Unquote one raw field; an empty field becomes NULL."""
-    quoted = raw_field.startswith('"') & (F.length(raw_field) >= 2)
+    quoted = raw_field.rlike(QUOTED_PATTERN)
     unq = F.when(
         quoted,
         F.replace(F.substring(raw_field, F.lit(2), F.length(raw_field) - 2), F.lit('""'), F.lit('"')),

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.codes import concat_key
-from tessera.operators.sizing import at_most
 from tessera.sources.tables import shared_dir
 
 _POSITION_BITS = 33
@@ -76,21 +75,11 @@ def consecutive_keys(df: DataFrame, order: list[Column], key: str,
     return keyed.select(*[F.col(c) for c in cols], sk.cast("long").alias(key))
 
 
-# A set checked to have at most this many rows is numbered by one window in one task.
-SMALL_SET_ROWS = 1_000_000
-
-
 def prefixed_sequence(df: DataFrame, order: list[Column], prefix: str, id_column: str,
                       partitions: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Number rows 1..M by ``order`` and write the number as ``<prefix>-<n>``, unpadded.
 
-    The rows must be distinct under ``order`` (dimension members are).  Member sets are
-    usually small: when the set is checked to hold at most ``SMALL_SET_ROWS`` rows it is
-    numbered by a single window; otherwise by :func:`consecutive_keys`.
-    """
+    The rows must be distinct under ``order`` (dimension members are)."""
     tmp = "_tessera_seq"
-    if at_most(df, SMALL_SET_ROWS):
-        keyed = df.withColumn(tmp, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    else:
-        keyed = consecutive_keys(df, order, tmp, partitions, work_dir, split_ties=False)
+    keyed = consecutive_keys(df, order, tmp, partitions, work_dir, split_ties=False)
     return keyed.withColumn(id_column, concat_key(prefix, tmp)).drop(tmp)

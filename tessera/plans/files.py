@@ -168,8 +168,8 @@ SELECT file_path, file_version, line_no, line, len(f) AS field_count, f,
                                   AND TRY_CAST(v AS BIGINT) IS NOT NULL))))
          THEN 'BAD_INTEGER' END AS reason
 FROM (SELECT *, list_transform(
-        regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda x: nullif(CASE WHEN starts_with(x, '"') AND length(x) >= 2
+        regexp_extract_all(',' || line, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+        lambda x: nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')
                          THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END, ''))
         AS f
       FROM landed_lines WHERE line_no > 1)

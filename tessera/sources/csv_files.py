@@ -26,8 +26,9 @@ def _reader(spark: SparkSession, header: bool):
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header: bool,
                    fail_fast: bool = True) -> DataFrame:
     """Read CSV files by position into a declared schema (skipping one header line per file
-    when ``header``); a value that does not fit its type fails the read."""
-    r = _reader(spark, header).schema(schema)
+    when ``header``); a value that does not fit its type fails the read.  Quoted values may hold
+    line breaks, so each file is read by one task."""
+    r = _reader(spark, header).schema(schema).option("multiLine", "true")
     if fail_fast:
         r = r.option("mode", "FAILFAST")
     return r.csv(path)

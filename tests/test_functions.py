@@ -61,3 +61,11 @@ def test_leading_empty_fields_are_kept(spark):
     df = spark.createDataFrame([(",48,x",), (",,",)], "l string")
     got = [r.v for r in df.select(csv_values("l").alias("v")).collect()]
     assert got == [[None, "48", "x"], [None, None, None]]
+
+
+def test_quotes_inside_fields_are_kept_and_long_fields_parse(spark):
+    long = "x" * 200_000
+    lines = ['"500,a', '"abc"def,b', '"a,""b""",c', f'"{long}",d', '"",e']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    found = [r.v for r in df.select("i", csv_values("line").alias("v")).orderBy("i").collect()]
+    assert found == [['"500', "a"], ['"abc"def', "b"], ['a,"b"', "c"], [long, "d"], [None, "e"]]

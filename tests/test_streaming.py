@@ -110,14 +110,30 @@ def test_several_micro_batches_in_one_run(spark, scratch):
     _drop(spark, notes, "n2", [_notice(2, "f1.csv", 2, 5), _notice(1, "f1.csv", 1, 0)])
     _drop(spark, notes, "n3", [_notice(3, "f2.csv", 1, 7)])
     layout = StreamLayout(os.path.join(scratch, "ingest"))
-    rows = run_ingest(spark, notification_source(spark, notes + "/*", "*.parquet"), lines,
+    rows = run_ingest(spark, notification_source(spark, notes + "/*", "*.parquet", 1), lines,
                       layout)
     assert sorted(r.premium_amount for r in rows.collect()) == [1, 2, 3, 4]
     log = read_log_batches(spark, layout)
     assert log == 3
+    at_once = StreamLayout(os.path.join(scratch, "at_once"))
+    rows = run_ingest(spark, notification_source(spark, notes + "/*", "*.parquet"), lines, at_once)
+    assert sorted(r.premium_amount for r in rows.collect()) == [1, 2, 3, 4]
+    assert read_log_batches(spark, at_once) == 1
 
 
 def read_log_batches(spark, layout):
     from tessera.streaming.ingest import read_log
 
     return read_log(spark, layout).select("batch_id").distinct().count()
+
+
+def test_rows_of_an_interrupted_batch_are_written_anew(spark, scratch):
+    layout = StreamLayout(os.path.join(scratch, "ingest"))
+    batch = spark.createDataFrame([_notice(1, "f1.csv", 1, 0)], NOTIFICATION_SCHEMA)
+    process_batch(_lines(spark), layout, batch, 0)
+    half = StreamLayout(os.path.join(scratch, "half"))
+    spark.read.parquet(f"{layout.raw}/batch=0").limit(1).write.parquet(f"{half.raw}/batch=0")
+    assert read_raw_stream(spark, half).count() == 0
+    process_batch(_lines(spark), half, batch, 0)
+    process_batch(_lines(spark), half, batch, 0)
+    assert sorted(r.premium_amount for r in read_raw_stream(spark, half).collect()) == [1, 2, 3]
