@@ -25,7 +25,7 @@ from tessera.sources.tables import read_source
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 # Words whose ids a task remembers; then it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 BATCH = 1000
 MARKS = ".,;:!?#$%&*|"
 
@@ -63,7 +63,7 @@ class WordIds(dict):
     def _core(word: str) -> str:
         """A plain word in lower case without the marks after it, which many forms share."""
         core = word.rstrip(MARKS)
-        return core.lower() if core.isalpha() and max(core) < "\u0100" else word
+        return core.lower() if core.isalpha() and (core.isascii() or max(core) < "\u0100") else word
 
 
 def words_of(text: str | None) -> list[str]:

@@ -64,8 +64,9 @@ def learn_evidence(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float]
     marks = marks.where("doc_id IS NOT NULL AND good IS NOT NULL").dropDuplicates(["doc_id"])
     share = min(1.0, MAX_LABELLED / max(1, marks.count()))
     marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The marks are sampled to a bounded number, so every task can have them all.
     # Copies of one text would count as so many witnesses; most share their smallest shingle.
-    known = stored(docs.select("doc_id", "text").join(marks, "doc_id")
+    known = stored(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
                    .withColumn("smallest", F.pandas_udf(_smallest_shingle, "long")("text"))
                    .dropDuplicates(["smallest"]), "labelled")
     n = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
