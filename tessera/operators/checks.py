@@ -24,6 +24,16 @@ def width_violations(df: DataFrame, widths: dict[str, int], key: str) -> DataFra
             .select(key, "column_name", "value", "value_length", "max_length"))
 
 
+def width_report(df: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """One row per column in ``widths``: its width, its longest value and how many are too long."""
+    stats = df.agg(*[F.max(F.length(c)).alias(f"longest_{c}") for c in widths],
+                   *[F.count_if(F.length(c) > w).alias(f"too_long_{c}") for c, w in widths.items()])
+    return stats.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(w).alias("max_length"),
+                 F.col(f"longest_{c}").alias("longest"), F.col(f"too_long_{c}").alias("too_long"))
+        for c, w in widths.items()])))
+
+
 def fits_widths(widths: dict[str, int]):
     """A predicate true when every listed column fits its width (NULL fits)."""
     cond = F.lit(True)

@@ -182,6 +182,28 @@ def approx_premium_percentiles_by_policy(spark: SparkSession, source_dir: str) -
         F.col("q")[2].alias("p99"))
 
 
+def product_cross_sell(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many holders of one insurance product also hold another, for each ordered pair.
+
+    Customers are first counted by the set of products they hold, so pairs are formed once for
+    each set and not for each customer."""
+    raw = raw_table(spark, source_dir).where("customer_id IS NOT NULL AND insurance_products_owned IS NOT NULL")
+    sets = (raw.groupBy("customer_id").agg(F.array_sort(F.collect_set("insurance_products_owned")).alias("held"))
+            .groupBy("held").agg(F.count(F.lit(1)).alias("n")))
+    one = sets.select("held", "n", F.explode("held").alias("product"))
+    holders = one.groupBy("product").agg(F.sum("n").alias("holders"))
+    joint = (one.select("product", "n", F.explode("held").alias("other_product"))
+             .where("product <> other_product")
+             .groupBy("product", "other_product").agg(F.sum("n").alias("joint_holders")))
+    others = holders.select(F.col("product").alias("other_product"), F.col("holders").alias("_others"))
+    everyone = sets.agg(F.sum("n").alias("_all"))
+    return (joint.join(holders, "product").join(others, "other_product").join(F.broadcast(everyone), F.lit(True))
+            .select("product", "other_product", "holders", "joint_holders",
+                    (F.col("joint_holders") / F.col("holders")).alias("share"),
+                    (F.col("joint_holders").cast("double") * F.col("_all")
+                     / (F.col("holders").cast("double") * F.col("_others"))).alias("lift")))
+
+
 # --- the same results in SQL (DuckDB, input tables as views), used by the tests ----------
 
 MONTHLY_PREMIUM_BY_PRODUCT_SQL = f"""
@@ -285,3 +307,14 @@ FROM (SELECT geographic_information, count(*) AS n,
       FROM segmentation_raw WHERE geographic_information IS NOT NULL GROUP BY 1)
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+PRODUCT_CROSS_SELL_SQL = """
+WITH h AS (SELECT DISTINCT customer_id, insurance_products_owned AS product FROM segmentation_raw
+           WHERE customer_id IS NOT NULL AND insurance_products_owned IS NOT NULL),
+n AS (SELECT product, count(*) AS holders FROM h GROUP BY 1),
+j AS (SELECT a.product, b.product AS other_product, count(*) AS joint_holders
+      FROM h a JOIN h b ON a.customer_id = b.customer_id AND a.product <> b.product GROUP BY 1, 2)
+SELECT j.product, other_product, n.holders, joint_holders, joint_holders / n.holders AS share,
+  joint_holders / n.holders / (o.holders / (SELECT count(DISTINCT customer_id) FROM h)) AS lift
+FROM j JOIN n ON n.product = j.product JOIN n o ON o.product = other_product
+"""

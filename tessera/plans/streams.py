@@ -47,10 +47,9 @@ def stream_premium_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running rows and premium per place over the RAW rows the auto-ingest loads."""
     layout, _ = ingest_notified(spark, source_dir)
     out = f"{layout.root}/premium_by_place"
-    q = aggregates.premium_by_place_stream(spark, layout.raw, out,
-                                           f"{layout.root}/_checkpoints/premium_by_place")
+    q = aggregates.premium_by_place_stream(spark, layout, out, f"{layout.root}/_checkpoints/premium_by_place")
     q.awaitTermination()
-    return aggregates.latest_snapshot(spark, out)
+    return aggregates.premium_by_place_totals(spark, out)
 
 
 def notification_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def notification_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     q = aggregates.notification_dedup_stream(_notifications(spark, source_dir), out,
                                              f"{root}/_checkpoints/dedup")
     q.awaitTermination()
-    return aggregates.latest_snapshot(spark, out)
+    return aggregates.newest_rows(spark, out, "event_id")
 
 
 def landing_hourly_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -152,3 +152,12 @@ LANDED_LINE_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType(), True),
     T.StructField("line", T.StringType(), True),
 ])
+
+# Published widths (characters) of the text columns of the staged star tables.
+PUBLISHED_WIDTHS: dict[str, dict[str, int]] = {
+    "dim_customer": DIM_CUSTOMER_WIDTHS,
+    "dim_geography": {"subdivision_id": 8, "subdivision_name": 50, "country": 2},
+    "dim_insurance_products": {"insurance_product_id": 1, "insurance_product_name": 10},
+    "dim_policy": {"policy_id": 1, "policy_type": 10},
+    FACT_TABLE: {"geographic_id": 50, "policy_id": 10, "insurance_product": 10},
+}

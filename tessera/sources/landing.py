@@ -99,8 +99,10 @@ def files_of(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "file_version").distinct()
 
 
-def loadable_rows(lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """RAW rows of every file version in ``lines`` that has no bad line.
+def loadable_rows(lines: DataFrame, status: DataFrame | None = None,
+                  origin: tuple[str, ...] = ()) -> DataFrame:
+    """RAW rows of every file version in ``lines`` that has no bad line, after the columns of
+    ``origin`` (file_path, file_version, line_no).
 
     ``status`` is an already stored :func:`file_status` of the same lines; when given, the
     skipped files come from it (one row per file) instead of from another parse.
@@ -114,7 +116,7 @@ def loadable_rows(lines: DataFrame, status: DataFrame | None = None) -> DataFram
             "file_path", "file_version").distinct()
     good = parsed.where(F.col("reason").isNull()).join(
         broadcast_if_small(bad_files), ["file_path", "file_version"], "left_anti")
-    return good.select(*RAW_NAMES)
+    return good.select(*origin, *RAW_NAMES)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

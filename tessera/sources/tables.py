@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +36,19 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+# How a table is stored as text: semicolons, a header line, and \N for NULL.  Blanks, line
+# breaks and empty texts survive.
+TEXT_OPTIONS = {"sep": ";", "header": "true", "nullValue": "\\N", "escape": '"', "multiLine": "true",
+                "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_table(spark: SparkSession, fmt: str, location: str, schema: T.StructType | None = None,
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Read a stored table by its format, options and location."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return (reader.schema(schema) if schema else reader).load(location)
+
+
 def write_modes_table(df: DataFrame, path: str, mode: str) -> None:
     """Write ``df`` as Parquet at ``path`` under a save mode (error, append, ignore, overwrite)."""
     df.write.mode(mode).parquet(path)

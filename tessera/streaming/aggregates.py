@@ -1,9 +1,9 @@
 """Running aggregates over streams, with state kept in the stream checkpoint.
 
-Results are written by ``foreachBatch`` as one complete snapshot per micro-batch under
-``<out>/batch=<id>`` (overwritten if the batch is replayed); the latest snapshot is the
-current answer.  Aggregation state lives in the checkpoint, so a restart resumes counting
-where the last committed batch left off.
+Results are written by ``foreachBatch`` under ``<out>/batch=<id>`` (overwritten if the batch is
+replayed).  Small results are written whole each time; results that grow with the stream write only
+what a micro-batch changed, and the reader puts the current answer together.  Aggregation state lives
+in the checkpoint, so a restart resumes counting where the last committed batch left off.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.schemas import RAW_SCHEMA
+from tessera.streaming.ingest import LOG_SCHEMA, StreamLayout
 
 
 def _snapshot_writer(out: str):
@@ -29,21 +30,47 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return snaps.where(F.col("batch") == last).drop("batch")
 
 
-def _run(agg: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = (agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))
+def newest_rows(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """Each key's row as the last micro-batch that changed it left it."""
+    rows = spark.read.parquet(out)
+    row = F.struct(*[c for c in rows.columns if c != "batch"])
+    return rows.groupBy(key).agg(F.max_by(row, "batch").alias("_row")).select("_row.*")
+
+
+def _run(agg: DataFrame, out: str, checkpoint: str, available_now: bool, mode: str = "complete") -> StreamingQuery:
+    w = (agg.writeStream.outputMode(mode).foreachBatch(_snapshot_writer(out))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def premium_by_place_stream(spark: SparkSession, raw_stream_folder: str, out: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running row counts and premium totals per place over RAW rows as they are loaded."""
+def premium_by_place_stream(spark: SparkSession, layout: StreamLayout, out: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Row counts and premium totals per place over RAW rows as they are loaded.
+
+    The stream follows the load log, whose entry completes a batch: rows that an interrupted
+    load left behind never count.  Each micro-batch writes the totals of the batches logged since
+    the last one; :func:`premium_by_place_totals` adds them up."""
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("batch", T.LongType(), True)])
-    rows = spark.readStream.schema(schema).parquet(raw_stream_folder)
-    agg = rows.groupBy("geographic_information").agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum("premium_amount").alias("total_premium"))
-    return _run(agg, out, checkpoint, available_now)
+
+    def write(log: DataFrame, batch_id: int) -> None:
+        done = log.select(F.col("batch_id").alias("batch")).distinct()
+        # One row for each loaded batch, so the broadcast is small; it also prunes the folders read.
+        rows = log.sparkSession.read.schema(schema).parquet(layout.raw).join(F.broadcast(done), "batch", "left_semi")
+        (rows.groupBy("geographic_information")
+         .agg(F.count(F.lit(1)).alias("row_count"), F.sum("premium_amount").alias("total_premium"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+
+    writer = (spark.readStream.schema(LOG_SCHEMA).parquet(layout.log).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def premium_by_place_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Rows and premium per place so far."""
+    return spark.read.parquet(out).groupBy("geographic_information").agg(
+        F.sum("row_count").alias("row_count"), F.sum("total_premium").alias("total_premium"))
 
 
 def notification_dedup_stream(n: DataFrame, out: str, checkpoint: str,
@@ -61,7 +88,7 @@ def notification_dedup_stream(n: DataFrame, out: str, checkpoint: str,
         F.count(F.lit(1)).alias("deliveries"))
     lag = (F.unix_micros("first_received_at") - F.unix_micros("event_time")) / F.lit(1e6)
     return _run(agg.withColumn("lag_seconds", lag.cast("double")), out, checkpoint,
-                available_now)
+                available_now, "update")
 
 
 def hourly_arrivals_stream(n: DataFrame, out: str, checkpoint: str,

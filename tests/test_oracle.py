@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tessera.plans import files, profiling, publish, reports, star, streams
+from tessera.plans import files, governance, loads, profiling, publish, reports, star, streams
 
 TABLES = ["segmentation_raw", "landed_files", "landed_lines", "prior_dim_customer",
           "prior_dim_date", "prior_dim_geography", "prior_dim_insurance_products",
@@ -76,6 +76,13 @@ CASES = [
     (streams.raw_table_union, streams.RAW_TABLE_UNION_SQL),
     (streams.stream_premium_by_place, streams.STREAM_PREMIUM_BY_PLACE_SQL),
     (streams.landing_hourly_arrivals, streams.LANDING_HOURLY_ARRIVALS_SQL),
+    (reports.product_cross_sell, reports.PRODUCT_CROSS_SELL_SQL),
+    (governance.published_width_report, governance.PUBLISHED_WIDTH_REPORT_SQL),
+    (governance.bounded_dimension_codes, governance.BOUNDED_DIMENSION_CODES_SQL),
+    (governance.star_reporting_table, governance.STAR_REPORTING_TABLE_SQL),
+    (governance.orphan_fact_report, governance.ORPHAN_FACT_REPORT_SQL),
+    (loads.landing_reconciliation, loads.LANDING_RECONCILIATION_SQL),
+    (loads.table_read_formats, loads.TABLE_READ_FORMATS_SQL),
 ]
 
 

@@ -63,13 +63,19 @@ def test_ingest_once_across_restarts(spark, scratch):
             for r in load_history(spark, layout).collect()}
     assert hist == {"f1.csv": (1, 3, "LOADED", 3), "f2.csv": (1, 1, "LOADED", 1),
                     "bad.csv": (1, 1, "SKIPPED", 0)}
-    out = os.path.join(scratch, "totals")
-    q = aggregates.premium_by_place_stream(spark, layout.raw, out,
-                                           os.path.join(scratch, "ckpt-totals"))
-    q.awaitTermination()
-    totals = {r.geographic_information: (r.row_count, r.total_premium)
-              for r in aggregates.latest_snapshot(spark, out).collect()}
-    assert totals == {"Goa": (3, 6), "Assam": (1, 4)}
+    # Rows that an interrupted load left behind are no part of RAW.
+    read_raw_stream(spark, layout).write.parquet(f"{layout.raw}/batch=99")
+
+    def totals():
+        aggregates.premium_by_place_stream(spark, layout, os.path.join(scratch, "totals"),
+                                           os.path.join(scratch, "ckpt-totals")).awaitTermination()
+        return {r.geographic_information: (r.row_count, r.total_premium)
+                for r in aggregates.premium_by_place_totals(spark, os.path.join(scratch, "totals")).collect()}
+
+    assert totals() == {"Goa": (3, 6), "Assam": (1, 4)}
+    _drop(spark, notes, "n4", [_notice(5, "f2.csv", 1, 9)])
+    assert run() == 4
+    assert totals() == {"Goa": (3, 6), "Assam": (1, 4)}
 
 
 def test_replayed_batch_writes_once(spark, scratch):
@@ -99,8 +105,14 @@ def test_hourly_arrivals_and_dedup(spark, scratch):
     aggregates.notification_dedup_stream(src2, out2, os.path.join(scratch, "c2")
                                          ).awaitTermination()
     d = {r.event_id: (r.deliveries, r.lag_seconds)
-         for r in aggregates.latest_snapshot(spark, out2).collect()}
+         for r in aggregates.newest_rows(spark, out2, "event_id").collect()}
     assert d == {1: (2, 30.0), 2: (1, 30.0)}
+    _drop(spark, notes, "n2", [_notice(2, "b", 1, 59)])
+    again = notification_source(spark, notes + "/*", "*.parquet")
+    aggregates.notification_dedup_stream(again, out2, os.path.join(scratch, "c2")).awaitTermination()
+    assert spark.read.parquet(out2).where("batch = 1").count() == 1
+    d = {r.event_id: r.deliveries for r in aggregates.newest_rows(spark, out2, "event_id").collect()}
+    assert d == {1: 2, 2: 2}
 
 
 def test_several_micro_batches_in_one_run(spark, scratch):
