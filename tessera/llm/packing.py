@@ -10,6 +10,7 @@ within its length where it lies, and a join on length and rank gives it its sequ
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,8 +25,8 @@ from tessera.sources.tables import read_source
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-# Words whose ids a task remembers; then it starts afresh.
-REMEMBERED_WORDS = 1_200_000
+# Words whose ids a Python worker remembers, for all its tasks; then it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 BATCH = 1000
 MARKS = ".,;:!?#$%&*|"
 
@@ -66,6 +67,12 @@ class WordIds(dict):
         return core.lower() if core.isalpha() and (core.isascii() or max(core) < "\u0100") else word
 
 
+@functools.lru_cache(maxsize=1)
+def remembered_words(tokenizer_file: str) -> WordIds:
+    """The words that this process has met so far."""
+    return WordIds(tokenizer_file)
+
+
 def words_of(text: str | None) -> list[str]:
     """The text cut at blanks and line breaks; other white space is the tokenizer's to judge."""
     return (text or "").replace("\n", " ").split(" ")
@@ -80,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = WordIds(tokenizer_file)
+        known = remembered_words(tokenizer_file)
         end = np.array([SEPARATOR_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), BATCH):
