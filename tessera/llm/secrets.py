@@ -22,8 +22,8 @@ KINDS = {
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"(?<![0-9a-f])([0-9a-f]{32,}+)", 32),
 }
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{24,}+)"
 WINDOW = 20
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{{WINDOW},}}+)"
 # Least entropy of a window, in bits per character, that marks a secret.
 HEX_BITS, ONE_CASE_BITS, MIXED_BITS = 3.0, 3.6, 3.8
 # Public by nature: UUIDs, plain numbers, and words joined by marks, perhaps with a number.
@@ -95,7 +95,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
     reported.  A null text has no secrets."""
     text = F.coalesce("text", F.lit(""))
     known = [_spans(text, kind, rank, *rule) for rank, (kind, rule) in enumerate(KINDS.items())]
-    random = _spans(text, "entropy", len(KINDS), CANDIDATE, 24, _random)
+    random = _spans(text, "entropy", len(KINDS), CANDIDATE, WINDOW, _random)
     new = F.filter("_random", lambda r: ~F.exists(
         "base_spans", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
     return (docs.withColumn("base_spans", F.array_sort(F.concat(*known)))
