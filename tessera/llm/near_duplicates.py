@@ -28,8 +28,9 @@ from tessera.sources.tables import read_source
 SIMILARITY = 0.8
 RECALL = 0.995
 SKETCH = 64
-# Estimated similarity from which two texts may be linked: three standard errors lower.
-MAYBE = SIMILARITY - 3 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SKETCH)
+# Estimated similarity from which two texts may be linked: six standard errors lower, so that the
+# sketches hide two in 100 million pairs at the threshold.
+MAYBE = SIMILARITY - 6 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / SKETCH)
 # Largest bucket that is compared at once, and how often larger ones are split.
 BUCKET = 256
 LEVELS = 3

@@ -6,6 +6,8 @@ import base64
 import hashlib
 from collections import Counter, defaultdict
 
+import numpy as np
+
 import corpus_pipeline
 from tessera.llm import near_duplicates, warc
 
@@ -61,6 +63,20 @@ def test_one_large_group_of_near_copies(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1000, 1001, 1002]
 
 
+def test_similar_texts_with_unlike_sketches_are_linked(spark):
+    pairs = []
+    for i in range(4000):
+        words = [f"w{i}x{k}" for k in range(49)]
+        pairs.append((" ".join(words), " ".join([*words[:-5], *(f"y{i}x{k}" for k in range(5))])))
+    first, second = (np.frombuffer(b"".join(near_duplicates.sketches(list(texts))), "<u4").reshape(len(pairs), -1)
+                     for texts in zip(*pairs, strict=True))
+    unlike = np.flatnonzero((first == second).mean(axis=1) < 0.65)
+    assert len(unlike)
+    docs = list(enumerate(text for i in unlike for text in pairs[i]))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    check_classes(docs, near_duplicates.near_duplicates(table).collect())
+
+
 def test_archive_returns_every_payload(spark, scratch):
     pages = [(1, "u", "x" * 1000 + "é" * 700), (2, "u\r\nb: c", "WARC/1.1\r\nWARC-Type: response\r\n\r\nabc"),
              (5, None, None), (4, "u", ""), (3, "u", "x" * 1000 + "é" * 700), (7, "u", "a\r\n\r\nWARC/1.1\r\n" * 5)]
