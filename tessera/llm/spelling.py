@@ -24,7 +24,7 @@ from tessera.llm.staging import stored
 
 LETTERS = "a-zÀ-ÿ"
 # Distinct words that a task counts before it hands its counts on.
-HELD = 500_000
+HELD = 100_000
 # Letters of the strings that divide the sorted words into parts.
 EDGE_LETTERS = 32
 # Every part numbers its nodes and words from a multiple of this on.
