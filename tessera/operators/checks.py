@@ -67,3 +67,13 @@ def typed_table(df: DataFrame, schema: T.StructType, widths: dict[str, int] | No
             c = bounded_text_error(c, widths[f.name], f.name)
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def differing_rows(one: DataFrame, other: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """How many rows, repeats counted, only one of two tables with equal columns holds: ``differing_rows``.
+
+    Rows are compared in all columns, NULL equal to NULL.  With ``by``, one row per value of these
+    columns that either table has.  Equal rows are counted in each task before they are shuffled."""
+    each = one.withColumn("_n", F.lit(1)).unionByName(other.withColumn("_n", F.lit(-1)))
+    sums = each.groupBy(*one.columns).agg(F.sum("_n").alias("_n"))
+    return sums.groupBy(*(by or [])).agg(F.coalesce(F.sum(F.abs("_n")), F.lit(0)).alias("differing_rows"))

@@ -14,6 +14,7 @@ offset, and ``key = offset + position + 1``.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.codes import concat_key
 from tessera.sources.tables import shared_dir
 
-_POSITION_BITS = 33
+POSITION_BITS = 33
 
 
 def range_tagged(df: DataFrame, order: list[Column], partitions: int | None = None,
@@ -60,7 +61,7 @@ def consecutive_keys(df: DataFrame, order: list[Column], key: str,
     work = work_dir or f"{shared_dir(spark)}/tessera/_keys-{uuid.uuid4().hex[:12]}"
     tagged.write.mode("errorifexists").parquet(work)
     frozen = spark.read.parquet(work)
-    block = F.shiftright(F.col("_tessera_row"), _POSITION_BITS)
+    block = F.shiftright(F.col("_tessera_row"), POSITION_BITS)
     blocks = (frozen.groupBy(block.alias("_tessera_block"))
               .agg(F.count(F.lit(1)).alias("_tessera_n"),
                    F.min("_tessera_row").alias("_tessera_first")))
@@ -83,3 +84,36 @@ def prefixed_sequence(df: DataFrame, order: list[Column], prefix: str, id_column
     tmp = "_tessera_seq"
     keyed = consecutive_keys(df, order, tmp, partitions, work_dir, split_ties=False)
     return keyed.withColumn(id_column, concat_key(prefix, tmp)).drop(tmp)
+
+
+def place_in_group(numbered: DataFrame, group: list[str], number: str, out: str) -> DataFrame:
+    """Add ``out`` = 0, 1, 2, ... inside each group, where ``number`` numbers a group's rows without gaps.
+
+    Subtracting a group's smallest number needs no sort, and no task has to hold a large group.
+    NULLs are equal to each other."""
+    first = numbered.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.min(number).alias("_first"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    return numbered.join(first, same).select(*numbered.columns, (F.col(number) - F.col("_first")).alias(out))
+
+
+def surviving_keys(rows: DataFrame, published: DataFrame, match: list[str], key: str, out: str = "stable_sk") -> DataFrame:
+    """Keys for ``rows`` that earlier runs published keep, where ``key`` only numbers the rows by position.
+
+    ``match`` says which published rows a row can be: of the rows and the published rows that are equal
+    there (NULLs too), the first row takes the smallest published ``key``, the second the next, and so
+    on.  All other rows are new and continue after the largest published key, in the order of ``key``.
+    ``key`` must number the rows of a match group without gaps.  Returns ``key``, ``out`` and ``is_new``."""
+    spark = rows.sparkSession
+    mine = place_in_group(rows.select(key, *match), match, key, "_nth")
+    old = consecutive_keys(published.select(*match, F.col(key).alias("_old")), [*map(F.col, match), F.col("_old")],
+                           "_n", split_ties=False)
+    old = place_in_group(old, match, "_n", "_nth").select(*[F.col(c).alias(f"_{c}") for c in match], "_old",
+                                                          F.col("_nth").alias("_old_nth"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in match])
+    work = f"{shared_dir(spark)}/tessera/_matches-{uuid.uuid4().hex[:12]}"
+    mine.join(old, same & (F.col("_nth") == F.col("_old_nth")), "left").select(key, "_old").write.parquet(work)
+    matched = spark.read.parquet(work)
+    last = published.agg(F.max(key)).first()[0] or 0
+    new = consecutive_keys(matched.where("_old IS NULL").select(key), [F.col(key)], "_n", split_ties=False)
+    return (matched.where("_old IS NOT NULL").select(key, F.col("_old").alias(out), F.lit(False).alias("is_new"))
+            .unionByName(new.select(key, (F.col("_n") + last).alias(out), F.lit(True).alias("is_new"))))

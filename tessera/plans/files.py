@@ -10,7 +10,7 @@ from tessera.plans.publish import PRIOR_TABLES, PROD, register_published
 from tessera.plans.star import raw_table
 from tessera.schemas import FACT_TABLE, PROD_TABLES, RAW_COLUMNS, RAW_HEADER_NAMES, RAW_SCHEMA
 from tessera.sources import landing
-from tessera.sources.csv_files import export_csv_gzip, land_csv, read_csv_typed
+from tessera.sources.csv_files import count_csv_rows, export_csv_gzip, land_csv, read_csv_typed
 from tessera.sources.tables import Warehouse, read_source, write_modes_table
 
 RAW = "raw"
@@ -100,8 +100,7 @@ def export_layer(wh: Warehouse, layer: str, root: str) -> DataFrame:
         df = wh.read(layer, table)
         path = f"{root}/{layer}/{table}"
         export_csv_gzip(df, path)
-        back = read_csv_typed(wh.spark, path, df.schema, header=False)
-        counts.append((table, back.count()))
+        counts.append((table, count_csv_rows(wh.spark, path, df.schema)))
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -1,17 +1,19 @@
 """Publishing the stage layer to production by key-based upsert, and its audits.
 
 Production tables are catalog tables.  The previously published tables are registered in
-place (no copy); each upsert writes a complete new version and only then re-points the
-catalog entry.  Dimensions are published before the fact.  Customer rows whose text does
+place (no copy); each upsert writes a complete new version, and the whole star is switched to
+its new versions in one step.  Customer rows whose text does
 not fit the published widths are kept out and stored in a quarantine table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.checks import fits_widths, key_profile, width_violations
+from tessera.operators.checks import differing_rows, fits_widths, key_profile, width_violations
 from tessera.operators.merge import change_summary, check_source_keys, merge_upsert
 from tessera.plans.star import (BROADCAST_ROW_LIMIT, DIM_CUSTOMER_SQL, DIM_DATE_SQL,
                                 DIM_GEOGRAPHY_SQL, DIM_INSURANCE_PRODUCTS_SQL, DIM_POLICY_SQL,
@@ -66,13 +68,19 @@ def customer_source(wh: Warehouse, stage_layer: str = STAGE) -> DataFrame:
     return dim.where(fits_widths(DIM_CUSTOMER_WIDTHS))
 
 
-def publish_table(wh: Warehouse, table: str, source: DataFrame, layer: str = PROD,
-                  null_safe: bool = True, check: bool = True) -> None:
-    """Upsert ``source`` into ``layer.table`` by its key and swap in the new version."""
+def write_published(wh: Warehouse, table: str, source: DataFrame, layer: str = PROD,
+                    null_safe: bool = True, check: bool = True) -> str:
+    """Upsert ``source`` into ``layer.table`` by its key, as a version that readers don't see yet."""
     _, key, cluster = PROD_TABLES[table]
     target = conform(wh.read(layer, table), table)
     merged = merge_upsert(target, conform(source, table), key, null_safe=null_safe, check=check)
-    wh.replace(layer, table, merged, cluster_by=cluster or None, key=key if cluster else None)
+    return wh.write(layer, table, merged, cluster_by=cluster or None, key=key if cluster else None)
+
+
+def publish_table(wh: Warehouse, table: str, source: DataFrame, layer: str = PROD,
+                  null_safe: bool = True, check: bool = True) -> None:
+    """Upsert ``source`` into ``layer.table`` by its key and switch to the new version."""
+    wh.point(layer, table, write_published(wh, table, source, layer, null_safe, check))
 
 
 def key_uniqueness(wh: Warehouse, stage_layer: str = STAGE) -> DataFrame:
@@ -90,10 +98,11 @@ def key_uniqueness(wh: Warehouse, stage_layer: str = STAGE) -> DataFrame:
 
 
 def publish_all(wh: Warehouse, stage_layer: str = STAGE, layer: str = PROD) -> dict[str, int]:
-    """Check keys, quarantine over-wide customers, publish dimensions, then the fact.
+    """Check keys, quarantine over-wide customers and publish the whole star in one step.
 
-    Every upsert's key conflicts are checked before the first table is swapped in, so a
-    conflict publishes nothing.  The key report proves most sources free of conflicts (no
+    All six new versions are written before readers are switched to them together, so a failure or
+    a lost driver at any point leaves the old star.  Every upsert's key conflicts are checked before
+    anything is written.  The key report proves most sources free of conflicts (no
     repeated key and at most one NULL key); only the others are checked against the target.
     """
     wh.replace(REPORTS, "key_uniqueness", key_uniqueness(wh, stage_layer))
@@ -106,9 +115,8 @@ def publish_all(wh: Warehouse, stage_layer: str = STAGE, layer: str = PROD) -> d
             continue
         key = PROD_TABLES[t][1]
         check_source_keys(conform(wh.read(layer, t), t), conform(src, t), key, null_safe=True)
-    for t, src in sources.items():
-        publish_table(wh, t, src, layer, check=False)
-    return {t: wh.read(layer, t).count() for t in DIMENSIONS + [FACT_TABLE]}
+    wh.switch(layer, {t: write_published(wh, t, src, layer, check=False) for t, src in sources.items()})
+    return {t: df.count() for t, df in wh.read_together(layer, list(sources)).items()}
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -190,6 +198,26 @@ def publish_prod(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts_frame(spark, publish_all(wh))
 
 
+def published_differences(one: dict[str, DataFrame], other: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, differing_rows) for two states of the production tables."""
+    parts = [differing_rows(conform(df, t), conform(other[t], t)).select(F.lit(t).alias("table_name"), "differing_rows")
+             for t, df in one.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_idempotence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish one stage layer twice in a row: sizes after each publish and rows that differ (none should)."""
+    wh = Warehouse.fresh(spark, "publish")
+    write_star(wh, raw_table(spark, source_dir))
+    register_published(wh, source_dir)
+    first = publish_all(wh)
+    after_first = wh.read_together(PROD, list(first))
+    second = publish_all(wh)
+    sizes = spark.createDataFrame([(t, first[t], second[t]) for t in first],
+                                  "table_name string, rows_after_first bigint, rows_after_second bigint")
+    return sizes.join(published_differences(after_first, wh.read_together(PROD, list(second))), "table_name")
+
+
 def change_summary_all(wh: Warehouse, stage_layer: str = STAGE, layer: str = PROD
                        ) -> DataFrame:
     """Inserted, updated, unchanged and kept rows per production table for a publish of
@@ -325,12 +353,17 @@ FROM ({DIM_CUSTOMER_SQL}) d,
 WHERE length(value) > max_length
 """
 
+_PUBLISHED_SQL = (
+    ("dim_customer", MERGE_DIM_CUSTOMER_SQL), ("dim_date", MERGE_DIM_DATE_SQL), ("dim_geography", MERGE_DIM_GEOGRAPHY_SQL),
+    ("dim_insurance_products", MERGE_DIM_INSURANCE_PRODUCTS_SQL), ("dim_policy", MERGE_DIM_POLICY_SQL),
+    (FACT_TABLE, MERGE_FACT_TRANSACTIONS_SQL))
+
+PUBLISH_IDEMPOTENCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_after_first, count(*) AS rows_after_second, 0 AS differing_rows "
+    f"FROM ({sql})" for name, sql in _PUBLISHED_SQL)
+
 PUBLISH_PROD_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in (
-        ("dim_customer", MERGE_DIM_CUSTOMER_SQL), ("dim_date", MERGE_DIM_DATE_SQL),
-        ("dim_geography", MERGE_DIM_GEOGRAPHY_SQL),
-        ("dim_insurance_products", MERGE_DIM_INSURANCE_PRODUCTS_SQL),
-        ("dim_policy", MERGE_DIM_POLICY_SQL), (FACT_TABLE, MERGE_FACT_TRANSACTIONS_SQL)))
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in _PUBLISHED_SQL)
 
 KEY_UNIQUENESS_CHECK_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS table_name, '{key}' AS key_column, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count,

@@ -1,9 +1,8 @@
 """Comma-separated files in and out: landing uploads, typed loads, inference and export.
 
-Lines are written with the text writer from built-in expressions
-(:func:`tessera.functions.csvtext.csv_line`) because Spark's CSV writer neither quotes
-values with surrounding blanks nor doubles inner quotes by default.  NULL is an empty
-field; empty text is written as ``""``.
+NULL is an empty field; empty text is written as ``""``.  Exports without a header are text lines
+from built-in expressions (:func:`tessera.functions.csvtext.csv_line`), which also quote values with
+surrounding blanks; files with a header come from Spark's CSV writer.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from tessera.functions.csvtext import csv_line
 def _reader(spark: SparkSession, header: bool):
     return (spark.read.option("header", str(header).lower())
             .option("escape", '"')
+            .option("lineSep", "\n")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("recursiveFileLookup", "true"))
@@ -34,6 +34,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
     return r.csv(path)
 
 
+def count_csv_rows(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Rows of headerless CSV files, read back by type.  Readers skip empty lines, but in a table of
+    one column these are its NULLs."""
+    rows = read_csv_typed(spark, path, schema, header=False).count()
+    if len(schema) == 1:
+        lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+        rows += lines.where("value = ''").count()
+    return rows
+
+
 def scan_csv_infer(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files taking names from the header and inferring each column's type."""
     return _reader(spark, True).option("inferSchema", "true").csv(path)
@@ -41,36 +51,29 @@ def scan_csv_infer(spark: SparkSession, path: str) -> DataFrame:
 
 def export_csv_gzip(df: DataFrame, path: str, header: bool = False) -> None:
     """Write ``df`` as gzip-compressed CSV part files under ``path`` (one line per row)."""
-    lines = df.select(csv_line(list(df.columns)).alias("value"))
     if header:
-        _write_with_headers(lines, path, ",".join(df.columns), "gzip")
+        _write_with_headers(df, path, df.columns, "gzip")
     else:
-        lines.write.mode("errorifexists").option("compression", "gzip").text(path)
+        df.select(csv_line(list(df.columns)).alias("value")).write.mode("errorifexists").option("compression", "gzip").text(path)
 
 
 def land_csv(df: DataFrame, folder: str, header_names: list[str], files: int | None = None
              ) -> None:
     """Write ``df`` into ``folder`` as header-bearing CSV files with names never used before;
     files already in the folder are left untouched."""
-    lines = df.select(csv_line(list(df.columns)).alias("value"))
-    _write_with_headers(lines, folder, ",".join(header_names), None, files)
+    _write_with_headers(df, folder, header_names, None, files)
 
 
-def _write_with_headers(lines: DataFrame, folder: str, header: str, compression: str | None,
+def _write_with_headers(df: DataFrame, folder: str, header: list[str], compression: str | None,
                         files: int | None = None) -> None:
-    """Write ready-made lines so that every part file starts with ``header``.
+    """Append ``df`` as CSV part files that each start with ``header``.
 
-    The lines go out as a one-column CSV whose column name is the header, with a separator
-    and quote character that never occur, so the writer copies each line verbatim and puts
-    the header at the top of every file.  Part-file names carry the job's unique id, so an
-    append adds new files and never touches existing ones.
+    Values are quoted where a line break, comma or quote needs it, and inner quotes are doubled.
+    Part-file names carry the job's unique id, so an append never touches existing files.
     """
-    out = lines.select(F.col("value").alias(header))
-    if files:
-        out = out.repartition(files)
-    w = (out.write.mode("append").option("header", "true").option("sep", "\u0001")
-         .option("quote", "").option("escapeQuotes", "false")
-         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    out = df.toDF(*header)
+    w = ((out.repartition(files) if files else out).write.mode("append").option("header", "true").option("escape", '"')
+         .option("lineSep", "\n").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if compression:
         w = w.option("compression", compression)
     w.csv(folder)

@@ -1,13 +1,14 @@
 """Layered tables on Parquet, registered in the Spark catalog.
 
 Each layer (raw, stage, prod, quarantine, ...) is a catalog database whose tables are
-external Parquet tables.  A table is replaced by writing a complete new version into a
-fresh folder and only then pointing the catalog entry at it, so readers never see a
-half-written table and a plan that reads a table can also replace it.
+external Parquet tables.  Tables are replaced by writing complete new versions into fresh
+folders and only then switching to them, one or several at a time, so readers never see a
+half-written table or half a layer, and a plan that reads a table can also replace it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -112,32 +113,64 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"`{self.database(layer)}`.`{table}`")
 
+    def locations(self, layer: str) -> dict[str, str]:
+        """The current folder of every table of a layer, as one consistent state."""
+        if not self.spark.catalog.databaseExists(f"`{self.database(layer)}`"):
+            return {}
+        rows = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database(layer)}`").collect()
+        listed = next((r[1] for r in rows if r[0] == "Properties"), "")
+        return dict(re.findall(r"\((\w+),(.*?)\)(?=, \(|\)$)", listed))
+
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        folder = self.locations(layer).get(table)
+        return self.spark.read.parquet(folder) if folder else self.spark.table(self.name(layer, table))
 
-    def replace(self, layer: str, table: str, df: DataFrame,
-                cluster_by: list[str] | None = None, key: str | None = None) -> str:
-        """Write ``df`` as the new version of ``layer.table`` and swap the catalog entry.
+    def read_together(self, layer: str, tables: list[str]) -> dict[str, DataFrame]:
+        """Several tables of a layer as they were at one moment, whatever is published meanwhile."""
+        folders = self.locations(layer)
+        return {t: self.spark.read.parquet(folders[t]) for t in tables}
+
+    def write(self, layer: str, table: str, df: DataFrame,
+              cluster_by: list[str] | None = None, key: str | None = None) -> str:
+        """Write ``df`` as a complete version of ``layer.table`` that no reader sees yet.
 
-        The old version's files stay in place until the swap, so a plan reading the
-        table can produce its replacement.  Returns the new version's folder.
-        """
+        Returns the version's folder, for :meth:`switch`."""
         self.ensure_layer(layer)
         version = f"{self.folder(layer, table)}/v-{uuid.uuid4().hex[:12]}"
         out = clustered(df, cluster_by, key) if cluster_by else df
         out.write.mode("errorifexists").parquet(version)
+        return version
+
+    def switch(self, layer: str, folders: dict[str, str]) -> None:
+        """Make complete Parquet folders the current versions of several tables in one step.
+
+        A single statement on the layer's database names all folders, and :meth:`read` follows
+        it: readers see all the old versions or all the new ones.  The catalog's own table
+        entries, for queries that name tables in SQL, are re-pointed right after."""
+        self.ensure_layer(layer)
+        named = ", ".join(f"'{t}'='{folder}'" for t, folder in folders.items())
+        self.spark.sql(f"ALTER DATABASE `{self.database(layer)}` SET DBPROPERTIES ({named})")
+        for table, folder in folders.items():
+            name = self.name(layer, table)
+            if self.exists(layer, table):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+            else:
+                self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+
+    def replace(self, layer: str, table: str, df: DataFrame,
+                cluster_by: list[str] | None = None, key: str | None = None) -> str:
+        """Write ``df`` as the new version of ``layer.table`` and switch to it.
+
+        The old version's files stay in place, so a plan reading the table can produce its
+        replacement.  Returns the new version's folder."""
+        version = self.write(layer, table, df, cluster_by, key)
         self.point(layer, table, version)
         return version
 
     def point(self, layer: str, table: str, location: str) -> None:
         """Register (or re-point) ``layer.table`` at a complete Parquet folder."""
-        self.ensure_layer(layer)
-        name = self.name(layer, table)
-        if self.exists(layer, table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        self.switch(layer, {table: location})
 
     def tables(self, layer: str) -> list[str]:
         """Names of the catalog tables of a layer; temporary views are left out."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from helpers import raw_rows
 from pyspark.sql import functions as F
 
 from tessera.schemas import LANDED_LINE_SCHEMA, RAW_HEADER_NAMES, RAW_NAMES, RAW_SCHEMA
 from tessera.sources import landing
-from tessera.sources.csv_files import (export_csv_gzip, land_csv, read_csv_typed,
+from tessera.sources.csv_files import (count_csv_rows, export_csv_gzip, land_csv, read_csv_typed,
                                        scan_csv_infer)
 
 HEADER = ",".join(RAW_HEADER_NAMES)
@@ -172,3 +173,20 @@ def test_folder_ingest_skips_bad_files(spark, scratch):
             fh.write("\n".join([HEADER] + body) + "\n")
     rows = ingest_landing_folder(spark, folder).collect()
     assert sorted(r.customer_id for r in rows) == [10, 11]
+
+
+def test_line_breaks_survive_uploads_and_exports(spark, scratch):
+    values = ["a\nb", "a\rb", "a\r\nb", "\r", " x ", 'q"\n"', None, ""]
+    df = raw_rows(spark, [{"customer_id": i, "occupation": v, "gender": v} for i, v in enumerate(values)]).coalesce(3)
+    land_csv(df, f"{scratch}/inbound", RAW_HEADER_NAMES, 3)
+    export_csv_gzip(df, f"{scratch}/plain")
+    export_csv_gzip(df, f"{scratch}/headed", header=True)
+    for folder, header in (("inbound", True), ("plain", False), ("headed", True)):
+        back = read_csv_typed(spark, f"{scratch}/{folder}", RAW_SCHEMA, header=header).collect()
+        assert {r["customer_id"]: r["occupation"] or None for r in back} == {i: v or None for i, v in enumerate(values)}
+
+
+def test_rows_of_a_one_column_table_with_nulls_are_counted(spark, scratch):
+    df = spark.createDataFrame([("a",), (None,), ("b\n\nc",), (None,)], "v string")
+    export_csv_gzip(df.where("v IS NULL OR v = 'a'"), f"{scratch}/one")
+    assert count_csv_rows(spark, f"{scratch}/one", df.schema) == 3

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tessera.plans import files, governance, loads, profiling, publish, reports, star, streams
+from tessera.plans import customers, drift, files, governance, loads, profiling, publish, reports, star, streams
 
 TABLES = ["segmentation_raw", "landed_files", "landed_lines", "prior_dim_customer",
           "prior_dim_date", "prior_dim_geography", "prior_dim_insurance_products",
@@ -83,6 +83,12 @@ CASES = [
     (governance.orphan_fact_report, governance.ORPHAN_FACT_REPORT_SQL),
     (loads.landing_reconciliation, loads.LANDING_RECONCILIATION_SQL),
     (loads.table_read_formats, loads.TABLE_READ_FORMATS_SQL),
+    (publish.publish_idempotence, publish.PUBLISH_IDEMPOTENCE_SQL),
+    (customers.stable_customer_keys, customers.STABLE_CUSTOMER_KEYS_SQL),
+    (customers.customer_history, customers.CUSTOMER_HISTORY_SQL),
+    (customers.segment_transitions, customers.SEGMENT_TRANSITIONS_SQL),
+    (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    (drift.landing_drift_report, drift.LANDING_DRIFT_REPORT_SQL),
 ]
 
 
