@@ -122,7 +122,12 @@ class Encoder:
         """Encode the words of ``texts`` that are new, many in one call of the word splitter."""
         if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
             self.parts, self.words = {}, {"": b""}
-        new = list(set().union(*texts).difference(self.words))
+        new = []
+        for word in set().union(*texts).difference(self.words):
+            if word.split() == [word]:
+                new.append(word)
+            else:  # other white space would part it, or vanish, among the rest
+                self.words[word] = self._text(word)
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             line = self.normalize(" ".join(some))

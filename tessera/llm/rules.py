@@ -1,8 +1,8 @@
 """Quality rules: text statistics, and documents whose statistics stand far from their peers'.
 
 Everything here is Spark SQL expressions.  Word repeats are found without leaving the row: each
-3-word window becomes a hash with its position in the low bits, sorting the hashes brings
-repeats together, and the positions they cover are counted.
+3-word window becomes a hash with its position, sorting them brings repeats together, and the
+positions they cover are counted.
 
 Peers are the documents of one language and source.  Their centre and spread are estimated by
 the minimum covariance determinant: start from the middle of each statistic, then keep
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import stored
+from tessera.operators.sizing import broadcast_if_small
 from tessera.sources.tables import read_source
 
 BLANK = r"[\x20\x09-\x0D]+"
@@ -31,23 +32,21 @@ MIN_GROUP = 200
 MAX_DISTANCE = 42.7
 # Least spread of each statistic, so that a constant one cannot make every difference count.
 FEATURES = {"f_word": 0.05, "f_symbols": 0.03, "f_lines": 0.1, "f_repeats": 0.1}
-_POSITION_BITS = 24
+# The central part of normal data spreads less than all of it; with four statistics and three
+# quarters of the data, its covariances times this are those of the whole.
+WHOLE = 1.486
 
 
 def _covered(windows: str) -> str:
     """SQL: words covered by windows that occur twice or more, from the array of window hashes."""
-    low = (1 << _POSITION_BITS) - 1
-    tagged = f"sort_array(transform({windows}, (h, i) -> (h & ~{low}L) | i))"
     return f"""
       aggregate(
-        array({tagged}),
+        array(sort_array(transform({windows}, (h, i) -> named_struct('h', h, 'i', bigint(i))))),
         0L,
         (none, s) -> aggregate(
           sort_array(transform(
-            filter(s, (x, i) ->
-              (i > 0 AND shiftright(x, {_POSITION_BITS}) = shiftright(s[i - 1], {_POSITION_BITS}))
-              OR (i < size(s) - 1 AND shiftright(x, {_POSITION_BITS}) = shiftright(s[i + 1], {_POSITION_BITS}))),
-            x -> x & {low}L)),
+            filter(s, (x, i) -> (i > 0 AND x.h = s[i - 1].h) OR (i < size(s) - 1 AND x.h = s[i + 1].h)),
+            x -> x.i)),
           named_struct('n', 0L, 'until', 0L),
           (a, p) -> named_struct('n', a.n + p + 3 - greatest(a.until, p), 'until', p + 3),
           a -> a.n))"""
@@ -107,7 +106,7 @@ def _moments(features: dict[str, float]) -> list[Column]:
     for i, f in enumerate(names):
         for g in names[i:]:
             least = features[f] ** 2 if f == g else 0.0
-            out.append((F.coalesce(F.covar_pop(f, g), F.lit(0.0)) + least).alias(f"c_{f}_{g}"))
+            out.append((WHOLE * F.coalesce(F.covar_pop(f, g), F.lit(0.0)) + least).alias(f"c_{f}_{g}"))
     return out
 
 
@@ -120,9 +119,9 @@ def core_estimates(rows: DataFrame, group: str, features: dict[str, float], core
     distance = sum(((F.col(f) - F.col(f"m_{f}")) / least) ** 2 for f, least in features.items())
     model = middle
     for _ in range(steps):
-        near = rows.join(model, group).select(group, *names, distance.alias("_d"))
+        near = rows.join(broadcast_if_small(model), group).select(group, *names, distance.alias("_d"))
         radius = near.groupBy(group).agg(F.percentile_approx("_d", core, 1000).alias("_radius"))
-        model = stored(near.join(radius, group).where("_d <= _radius")
+        model = stored(near.join(broadcast_if_small(radius), group).where("_d <= _radius")
                        .groupBy(group).agg(*_moments(features)), "core")
         distance = _distance(names)
     return model
@@ -143,7 +142,7 @@ def _peer_groups(peers: DataFrame) -> DataFrame:
     return sources.select(
         _member(),
         F.when(F.col("small").isNull(), _member())
-        .when(pooled >= MIN_GROUP, F.to_json(F.struct("lang")))
+        .when(pooled >= MIN_GROUP, F.to_json(F.struct("lang", F.lit("small").alias("sources"))))
         .otherwise(F.lit("")).alias("_group"))
 
 
@@ -162,8 +161,8 @@ def judge(docs: DataFrame) -> DataFrame:
         .select("doc_id", *statistics, "base_failed", *_features(), _member(),
                 "lang", "source"), "text-statistics")
     passed = rows.where(~F.col("base_failed"))
-    grouped = passed.drop("lang", "source").join(_peer_groups(passed), "_member")
-    judged = (grouped.join(core_estimates(grouped, "_group", FEATURES), "_group")
+    grouped = passed.drop("lang", "source").join(broadcast_if_small(_peer_groups(passed)), "_member")
+    judged = (grouped.join(broadcast_if_small(core_estimates(grouped, "_group", FEATURES)), "_group")
               .withColumn("distance", _distance(list(FEATURES))))
     out = ["doc_id", *statistics, "base_failed"]
     return judged.select(*out, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept")).unionByName(

@@ -3,7 +3,8 @@
 Everything here is Spark SQL expressions.  The known formats are regular expressions.  For the
 rest, long unbroken strings are candidates.  A window slides over each one; the Shannon entropy
 of its characters is kept up to date from the counts of the character that enters and the one
-that leaves.  How much entropy marks a secret depends on the character class, as hexadecimal
+that leaves.  Parts between marks that are words or numbers don't count, so that addresses, paths and
+names in program texts stay.  How much entropy marks a secret depends on the character class, as hexadecimal
 digits can carry less than letters of both cases.  Strings on the allow-list (identifiers and
 names that look random but are public) are left alone.
 """
@@ -29,6 +30,8 @@ HEX_BITS, ONE_CASE_BITS, MIXED_BITS = 3.0, 3.6, 3.8
 # Public by nature: UUIDs, plain numbers, and words joined by marks, perhaps with a number.
 ALLOWED = (r"^([0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
            r"|[0-9+/_=-]+|[A-Za-z+/_=-]+[0-9]{0,4})$")
+# Parts of addresses, paths and identifiers: words, also several with capitals, and numbers.
+ORDINARY = (r"(?:^|[+/_=-]+)(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z]))+[0-9]{0,4}|[0-9]{1,8})(?=[+/_=-]|$)")
 MASK = "[secret]"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -82,9 +85,14 @@ def _most_entropy(value: Column) -> Column:
 
 
 def _random(value: Column) -> Column:
-    needed = (F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS)
-              .when(value.rlike("[a-z]") & value.rlike("[A-Z]"), MIXED_BITS).otherwise(ONE_CASE_BITS))
-    return F.when(value.rlike(ALLOWED), False).otherwise(_most_entropy(value) >= needed)
+    """Whether what is left of ``value`` without its ordinary parts is too random to be text."""
+    def judged(rest: Column) -> Column:
+        needed = (F.when(rest.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS)
+                  .when(rest.rlike("[a-z]") & rest.rlike("[A-Z]"), MIXED_BITS).otherwise(ONE_CASE_BITS))
+        return F.when(F.length(rest) < WINDOW, False).otherwise(_most_entropy(rest) >= needed)
+
+    left = F.transform(F.array(F.regexp_replace(value, ORDINARY, "")), judged)
+    return F.when(value.rlike(ALLOWED), False).otherwise(left[0])
 
 
 def with_spans(docs: DataFrame) -> DataFrame:

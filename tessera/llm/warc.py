@@ -1,9 +1,9 @@
 """Web archives (WARC 1.1) written and read by Spark, with payloads of any size.
 
 Between a page and its archive stands a table of chunks: one row per record and chunk number,
-none longer than ``CHUNK_BYTES``.  Each chunk becomes one segment of a WARC record, so neither
-writing nor reading holds more than a chunk of a payload as a record.  Digests of records in
-several segments are carried from chunk to chunk.
+none longer than ``CHUNK_BYTES``.  Each chunk becomes one segment of a WARC record.  Writing cuts a
+payload where its page is, so it needs room for one whole page and its chunks; reading never holds
+more than a chunk, and digests of records in several segments are carried from chunk to chunk.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.sizing import broadcast_if_small
 from tessera.sources.tables import new_run_root, read_source
 
 CHUNK_BYTES = 256 * 1024
@@ -40,9 +41,11 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     records = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     records = (records.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
                .withColumn("payload_digest", base32_sha1(F.col("payload"))))
+    # Only repeated digests are looked up, so that copies of a common page don't meet in one task.
     first = (records.where(F.col("payload_bytes") >= least_bytes)
-             .groupBy("payload_digest").agg(F.min("page_id").alias("first_id")))
-    return (records.join(first, "payload_digest", "left")
+             .groupBy("payload_digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("_n"))
+             .where("_n > 1").drop("_n"))
+    return (records.join(broadcast_if_small(first), "payload_digest", "left")
             .withColumn("refers_to", F.when((F.col("page_id") > F.col("first_id"))
                                             & (F.col("payload_bytes") >= least_bytes), F.col("first_id")))
             .drop("first_id"))
@@ -51,9 +54,9 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 def chunk_table(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per record and chunk: ``record`` (unique), ``segment`` (from 1) and ``chunk``.
 
-    No chunk holds the line that starts a WARC record, as a payload with that line is also cut
-    in its middle; a reader can thus find the records by it.  Revisits have one empty chunk."""
-    parts = F.split(F.col("payload").cast("string"), r"(?<=WARC)(?=/1\.1\r\n)", -1)
+    No chunk holds the words that start a WARC record, as a payload with them is also cut in their
+    middle; a reader can thus find the records by them.  Revisits have one empty chunk."""
+    parts = F.split(F.col("payload").cast("string"), r"(?<=WARC)(?=/1\.1)", -1)
     chunks = F.flatten(F.transform(parts, lambda p: F.transform(
         F.sequence(F.lit(0), F.floor(F.greatest(F.octet_length(p) - 1, F.lit(0)) / chunk_bytes).cast("int")),
         lambda i: F.substring(p.cast("binary"), i * chunk_bytes + 1, F.lit(chunk_bytes)))))
@@ -80,7 +83,8 @@ def write_archive(chunks: DataFrame, path: str) -> None:
         field("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.col("record"),
                                          F.when(first, "").otherwise(F.concat(F.lit(":"), F.col("segment"))), F.lit(">"))),
         field("WARC-Date", F.lit(now)),
-        field("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")),
+        field("WARC-Target-URI", F.replace(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
+                                                       F.lit("WARC/1.1"), F.lit("WARC%2F1.1"))),
         field("WARC-Page-ID", F.col("page_id")),
         field("WARC-Profile", F.lit(PROFILE), revisit),
         field("WARC-Refers-To-Page-ID", F.col("refers_to")),

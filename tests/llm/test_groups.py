@@ -79,7 +79,8 @@ def test_similar_texts_with_unlike_sketches_are_linked(spark):
 
 def test_archive_returns_every_payload(spark, scratch):
     pages = [(1, "u", "x" * 1000 + "é" * 700), (2, "u\r\nb: c", "WARC/1.1\r\nWARC-Type: response\r\n\r\nabc"),
-             (5, None, None), (4, "u", ""), (3, "u", "x" * 1000 + "é" * 700), (7, "u", "a\r\n\r\nWARC/1.1\r\n" * 5)]
+             (5, None, None), (4, "u", ""), (3, "u", "x" * 1000 + "é" * 700), (7, "u", "a\r\n\r\nWARC/1.1\r\n" * 5),
+             (8, "u/WARC/1.1", "about WARC/1.1"), (9, "WARC/1.1", "y" * 93 + "WARC/1.1" + "z" * 300), (10, None, "WARC/1.1")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r["page_id"]: r for r in warc.archive_pages(table, f"{scratch}/archive", 101).collect()}
     for page, _, html in pages:
