@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import stored
-from tessera.operators.sizing import broadcast_if_small
+from tessera.operators.sizing import BROADCAST_ROW_LIMIT, at_most, broadcast_if_small
 from tessera.sources.tables import read_source
 
 BLANK = r"[\x20\x09-\x0D]+"
@@ -114,14 +114,17 @@ def core_estimates(rows: DataFrame, group: str, features: dict[str, float], core
                    steps: int = CORE_STEPS) -> DataFrame:
     """Minimum-covariance-determinant centre and spread of each ``group``, one row each."""
     names = list(features)
+    # All tables joined here have a row per group, so one look at the groups tells whether they are small.
+    few = at_most(rows.select(group).distinct(), BROADCAST_ROW_LIMIT)
+    small = F.broadcast if few else lambda table: table
     middle = rows.groupBy(group).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in names])
     # First distances: each statistic by itself, in units of its least spread.
     distance = sum(((F.col(f) - F.col(f"m_{f}")) / least) ** 2 for f, least in features.items())
     model = middle
     for _ in range(steps):
-        near = rows.join(broadcast_if_small(model), group).select(group, *names, distance.alias("_d"))
+        near = rows.join(small(model), group).select(group, *names, distance.alias("_d"))
         radius = near.groupBy(group).agg(F.percentile_approx("_d", core, 1000).alias("_radius"))
-        model = stored(near.join(broadcast_if_small(radius), group).where("_d <= _radius")
+        model = stored(near.join(small(radius), group).where("_d <= _radius")
                        .groupBy(group).agg(*_moments(features)), "core")
         distance = _distance(names)
     return model
@@ -161,7 +164,7 @@ def judge(docs: DataFrame) -> DataFrame:
         .select("doc_id", *statistics, "base_failed", *_features(), _member(),
                 "lang", "source"), "text-statistics")
     passed = rows.where(~F.col("base_failed"))
-    grouped = passed.drop("lang", "source").join(broadcast_if_small(_peer_groups(passed)), "_member")
+    grouped = passed.drop("lang", "source").join(broadcast_if_small(stored(_peer_groups(passed), "peer-groups")), "_member")
     judged = (grouped.join(broadcast_if_small(core_estimates(grouped, "_group", FEATURES)), "_group")
               .withColumn("distance", _distance(list(FEATURES))))
     out = ["doc_id", *statistics, "base_failed"]
