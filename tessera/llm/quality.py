@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,13 +32,20 @@ MAX_WORDS = 5_000
 MAX_EVIDENCE = 6.0
 REPEATED = "<repeated>"
 _PARTS = re.compile(r"[^\W\d_]+|[^\w\s]+")
+# Letters that the inflected forms of a word share at least.
+STEM = 5
 
 
 def features(text: str | None) -> set[str]:
-    """The words and runs of marks in a text, and whether words follow themselves often."""
+    """The words and runs of marks in a text, and whether words follow themselves often.
+
+    Each form of an inflected word may be too rare to learn from, so the first letters that two
+    or more longer words of the text share count as well, written ``stem-``."""
     text = (text or "").lower()
-    words = text.split()
-    out = set(_PARTS.findall(text))
+    words, parts = text.split(), _PARTS.findall(text)
+    out = set(parts)
+    stems = Counter([p[:STEM] for p in parts if len(p) > STEM and p[0].isalpha()])
+    out.update([f"{stem}-" for stem, n in stems.items() if n > 1])
     if len(words) > 20 and sum(map(str.__eq__, words, words[1:])) * 5 > len(words):
         out.add(REPEATED)
     return out
@@ -58,17 +66,18 @@ def _smallest_shingle(texts: pd.Series) -> pd.Series:
 def learn_evidence(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     """Log likelihood ratios (good to bad) of telling words, and the share of good documents.
 
-    A document is good if its quality is 1 and it is not toxic.  Labels that are null count for
-    nothing.  Returns at most ``MAX_WORDS`` words."""
+    A document is good if its quality is 1 and it is not toxic, in all its labels.  Labels that are
+    null count for nothing.  Returns at most ``MAX_WORDS`` words."""
     marks = labels.select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
-    marks = marks.where("doc_id IS NOT NULL AND good IS NOT NULL").dropDuplicates(["doc_id"])
+    marks = marks.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(F.min("good").alias("good"))
     share = min(1.0, MAX_LABELLED / max(1, marks.count()))
     marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # The marks are sampled to a bounded number, so every task can have them all.
-    # Copies of one text would count as so many witnesses; most share their smallest shingle.
+    # Copies of one text would count as so many witnesses; most share their smallest shingle, and the
+    # one with the smallest id speaks for all.
     known = stored(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
-                   .withColumn("smallest", F.pandas_udf(_smallest_shingle, "long")("text"))
-                   .dropDuplicates(["smallest"]), "labelled")
+                   .groupBy(F.pandas_udf(_smallest_shingle, "long")("text").alias("smallest"))
+                   .agg(F.min(F.struct("doc_id", "text", "good")).alias("first")).select("first.*"), "labelled")
     n = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     good, bad = n.get(True, 0), n.get(False, 0)
     if not good or not bad:
