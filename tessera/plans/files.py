@@ -200,12 +200,12 @@ SELECT f.file_path, f.file_version,
 FROM files f LEFT JOIN agg a USING (file_path, file_version)
 """
 
-def loaded_rows_sql(lines_relation: str) -> str:
-    """RAW rows of the files in ``lines_relation`` that have no bad line."""
+def loaded_rows_sql(lines_relation: str, origin: str = "") -> str:
+    """RAW rows of the files in ``lines_relation`` that have no bad line, after the columns of ``origin``."""
     parsed = PARSED_LINES_SQL.replace("FROM landed_lines", f"FROM {lines_relation}")
     return f"""
 WITH p AS ({parsed})
-SELECT CAST(f[1] AS BIGINT) AS customer_id, CAST(f[2] AS BIGINT) AS age, f[3] AS gender,
+SELECT {origin} CAST(f[1] AS BIGINT) AS customer_id, CAST(f[2] AS BIGINT) AS age, f[3] AS gender,
   f[4] AS marital_status, f[5] AS education_level, f[6] AS geographic_information,
   f[7] AS occupation, CAST(f[8] AS BIGINT) AS income_level, f[9] AS behavioral_data,
   f[10] AS purchase_history, f[11] AS interactions_with_customer_service,

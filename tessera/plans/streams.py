@@ -10,6 +10,7 @@ from tessera.sources.tables import new_run_root
 from tessera.streaming import aggregates
 from tessera.streaming.ingest import (StreamLayout, load_history, notification_source,
                                       run_ingest)
+from tessera.streaming.reload import run_reload
 
 
 def _notifications(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,6 +44,12 @@ def raw_table_union(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_table(spark, source_dir).unionByName(streamed)
 
 
+def rewritten_file_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RAW rows that follow rewritten landing files: each path's latest good version."""
+    return run_reload(spark, _notifications(spark, source_dir), landed_lines(spark, source_dir),
+                      StreamLayout(new_run_root(spark, "reload")))
+
+
 def stream_premium_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running rows and premium per place over the RAW rows the auto-ingest loads."""
     layout, _ = ingest_notified(spark, source_dir)
@@ -103,6 +110,15 @@ JOIN ({FIRST_NOTIFICATIONS_SQL}) n USING (file_path, file_version)
 
 RAW_STREAM_INGEST_SQL = loaded_rows_sql(f"({NOTIFIED_LINES_SQL})")
 
+REWRITTEN_FILE_RELOAD_SQL = f"""
+WITH good AS ({loaded_rows_sql("(SELECT l.* FROM landed_lines l SEMI JOIN landed_files n USING (file_path, file_version))",
+                               "file_path, file_version, line_no,")})
+SELECT * FROM good WHERE (file_path, file_version) IN (
+  SELECT (file_path, max(file_version)) FROM landed_lines SEMI JOIN landed_files USING (file_path, file_version)
+  WHERE (file_path, file_version) NOT IN (SELECT (file_path, file_version) FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL)
+  GROUP BY file_path)
+"""
+
 RAW_TABLE_UNION_SQL = f"""
 SELECT * FROM segmentation_raw
 UNION ALL

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tessera.plans import customers, drift, files, governance, loads, profiling, publish, reports, star, streams
+from tessera.plans import cleaning, customers, drift, files, governance, increments, loads, profiling, publish, reports, star, streams
 
 TABLES = ["segmentation_raw", "landed_files", "landed_lines", "prior_dim_customer",
           "prior_dim_date", "prior_dim_geography", "prior_dim_insurance_products",
@@ -89,6 +89,9 @@ CASES = [
     (customers.segment_transitions, customers.SEGMENT_TRANSITIONS_SQL),
     (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
     (drift.landing_drift_report, drift.LANDING_DRIFT_REPORT_SQL),
+    (cleaning.conform_text_values, cleaning.CONFORM_TEXT_VALUES_SQL),
+    (increments.incremental_star_refresh, increments.INCREMENTAL_STAR_REFRESH_SQL),
+    (streams.rewritten_file_reload, streams.REWRITTEN_FILE_RELOAD_SQL),
 ]
 
 
