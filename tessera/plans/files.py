@@ -11,7 +11,7 @@ from tessera.plans.star import raw_table
 from tessera.schemas import FACT_TABLE, PROD_TABLES, RAW_COLUMNS, RAW_HEADER_NAMES, RAW_SCHEMA
 from tessera.sources import landing
 from tessera.sources.csv_files import count_csv_rows, export_csv_gzip, land_csv, read_csv_typed
-from tessera.sources.tables import Warehouse, read_source, write_modes_table
+from tessera.sources.tables import Warehouse, clustered, interleaved, read_source, write_modes_table
 
 RAW = "raw"
 QUARANTINE = "quarantine"
@@ -123,14 +123,14 @@ def export_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clustered_dim_customer_write(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the customer dimension clustered by (segment, product) and the fact by product."""
+    """Store the customer dimension clustered by segment and product at once, and the fact by product."""
     wh = Warehouse.fresh(spark, "clustered")
     for table, prior in (("dim_customer", "prior_dim_customer"),
                          (FACT_TABLE, "prior_fact_transactions")):
         schema, key, cluster = PROD_TABLES[table]
         df = read_source(spark, source_dir, prior).select(
             *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        wh.replace(PROD, table, df, cluster_by=cluster, key=key)
+        wh.replace(PROD, table, (interleaved if len(cluster) > 1 else clustered)(df, cluster, key))
     return wh.read(PROD, "dim_customer")
 
 

@@ -76,6 +76,34 @@ def clustered(df: DataFrame, cluster_by: list[str], key: str | None = None,
     return df.repartitionByRange(n, *spread).sortWithinPartitions(*order)
 
 
+# Rows from which the ranges of interleaved columns are taken, and bits that number them.
+RANGE_SAMPLE = 20_000
+RANGE_BITS = 5
+
+
+def interleaved(df: DataFrame, columns: list[str], key: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Like :func:`clustered`, but a filter on any one of ``columns`` skips files, not only one on the first.
+
+    Each column is cut into ranges of about equally many rows, NULLs last, and the bits of a row's range
+    numbers are interleaved to tell its file.  The ranges come from a random sample of bounded
+    size; they decide about the layout only.  ``df`` is read once more for it."""
+    order = [F.col(c).asc_nulls_last() for c in columns]
+    sample = df.select(*columns).orderBy(F.rand(42)).limit(RANGE_SAMPLE).collect()
+    place = F.lit(0).cast("long")
+    for i, name in enumerate(columns):
+        values = sorted(r[name] for r in sample if r[name] is not None)
+        cuts = sorted({values[len(values) * k // 2 ** RANGE_BITS] for k in range(2 ** RANGE_BITS)}) if values else []
+        below = sum(((F.col(name) >= cut).cast("int") for cut in cuts), F.lit(0))
+        number = F.when(F.col(name).isNull(), len(cuts) + 1).otherwise(below)
+        number = F.floor(number * 2 ** RANGE_BITS / (len(cuts) + 2)).cast("long")
+        for bit in range(RANGE_BITS):
+            place += F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), bit * len(columns) + len(columns) - 1 - i)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = [place, *order, *([F.col(key).asc_nulls_last()] if key else [])]
+    return df.repartitionByRange(n, *spread).sortWithinPartitions(*order)
+
+
 @dataclass
 class Warehouse:
     """Catalog databases ``<prefix><layer>`` whose tables live under ``root``."""

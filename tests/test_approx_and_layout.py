@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from tessera.plans import files, profiling, reports
 from tessera.schemas import RAW_NAMES
+from tessera.sources.tables import clustered, interleaved
 
 
 def _raw_view(data_dir):
@@ -70,3 +71,24 @@ def test_clustered_files_are_sorted(spark, data_dir):
         keys = [((a is None, a), (b is None, b)) for a, b in
                 zip(t.column(0).to_pylist(), t.column(1).to_pylist())]
         assert keys == sorted(keys)
+
+
+def test_interleaved_files_are_skipped_by_either_column(spark, scratch):
+    rows = [(f"s{i % 20:02}" if i % 50 else None, (i * 7919) % 1000, i) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "segment string, amount long, id long")
+
+    def files_read(layout, column, value):
+        folder = os.path.join(scratch, layout.__name__)
+        if not os.path.isdir(folder):
+            layout(df, ["segment", "amount"], "id", 16).write.parquet(folder)
+            assert sorted(map(tuple, spark.read.parquet(folder).collect()), key=repr) == sorted(rows, key=repr)
+        found = 0
+        for file in glob.glob(os.path.join(folder, "*.parquet")):
+            values = [v for v in pq.read_table(file, columns=[column])[column].to_pylist() if v is not None]
+            found += bool(values) and min(values) <= value <= max(values)
+        return found
+
+    assert files_read(clustered, "amount", 500) >= 15
+    assert files_read(interleaved, "amount", 500) <= 6
+    assert files_read(interleaved, "segment", "s07") <= 6
+    assert interleaved(df.limit(0), ["segment", "amount"]).count() == 0

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tessera.plans import cleaning, customers, drift, files, governance, increments, loads, profiling, publish, reports, star, streams
+from tessera.plans import cleaning, customers, drift, files, governance, increments, loads, profiling, publish, reports, retention, star, streams
 
 TABLES = ["segmentation_raw", "landed_files", "landed_lines", "prior_dim_customer",
           "prior_dim_date", "prior_dim_geography", "prior_dim_insurance_products",
@@ -92,6 +92,7 @@ CASES = [
     (cleaning.conform_text_values, cleaning.CONFORM_TEXT_VALUES_SQL),
     (increments.incremental_star_refresh, increments.INCREMENTAL_STAR_REFRESH_SQL),
     (streams.rewritten_file_reload, streams.REWRITTEN_FILE_RELOAD_SQL),
+    (retention.expired_customer_erasure, retention.EXPIRED_CUSTOMER_ERASURE_SQL),
 ]
 
 
