@@ -8,14 +8,14 @@ from tessera.plans.files import PARSED_LINES_SQL, landed_lines, loaded_rows_sql
 from tessera.plans.star import raw_table
 from tessera.sources.tables import new_run_root
 from tessera.streaming import aggregates
-from tessera.streaming.ingest import (StreamLayout, load_history, notification_source,
+from tessera.streaming.ingest import (StreamLayout, load_history, notification_table,
                                       run_ingest)
 from tessera.streaming.reload import run_reload
 
 
 def _notifications(spark: SparkSession, source_dir: str) -> DataFrame:
     """The notification table of the input folder, read as a stream."""
-    return notification_source(spark, source_dir, "landed_files.parquet")
+    return notification_table(spark, source_dir, "landed_files")
 
 
 def ingest_notified(spark: SparkSession, source_dir: str, root: str | None = None

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tessera.plans import streams
 from tessera.schemas import LANDED_LINE_SCHEMA, NOTIFICATION_SCHEMA, RAW_HEADER_NAMES
 from tessera.streaming import aggregates
 from tessera.streaming.ingest import (StreamLayout, load_history, notification_source,
@@ -149,3 +150,17 @@ def test_rows_of_an_interrupted_batch_are_written_anew(spark, scratch):
     process_batch(_lines(spark), half, batch, 0)
     process_batch(_lines(spark), half, batch, 0)
     assert sorted(r.premium_amount for r in read_raw_stream(spark, half).collect()) == [1, 2, 3]
+
+
+def _folder_tables(spark, scratch):
+    """Input tables that are folders of several files, as Spark writes them."""
+    notices = [_notice(1, "f1.csv", 1, 0), _notice(1, "f1.csv", 1, 0), _notice(2, "f2.csv", 1, 7)]
+    spark.createDataFrame(notices, NOTIFICATION_SCHEMA).repartition(2).write.parquet(
+        os.path.join(scratch, "landed_files.parquet"))
+    _lines(spark).write.parquet(os.path.join(scratch, "landed_lines.parquet"))
+    return scratch
+
+
+def test_hourly_arrivals_of_a_folder_table(spark, scratch):
+    rows = streams.landing_hourly_arrivals(spark, _folder_tables(spark, scratch)).collect()
+    assert [(r.files, r.bytes) for r in rows] == [(2, 200)]
