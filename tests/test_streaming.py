@@ -164,3 +164,8 @@ def _folder_tables(spark, scratch):
 def test_hourly_arrivals_of_a_folder_table(spark, scratch):
     rows = streams.landing_hourly_arrivals(spark, _folder_tables(spark, scratch)).collect()
     assert [(r.files, r.bytes) for r in rows] == [(2, 200)]
+
+
+def test_deliveries_of_a_folder_table(spark, scratch):
+    rows = streams.notification_dedup(spark, _folder_tables(spark, scratch)).collect()
+    assert {r.event_id: r.deliveries for r in rows} == {1: 2, 2: 1}
