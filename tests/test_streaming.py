@@ -169,3 +169,8 @@ def test_hourly_arrivals_of_a_folder_table(spark, scratch):
 def test_deliveries_of_a_folder_table(spark, scratch):
     rows = streams.notification_dedup(spark, _folder_tables(spark, scratch)).collect()
     assert {r.event_id: r.deliveries for r in rows} == {1: 2, 2: 1}
+
+
+def test_premium_by_place_of_a_folder_table(spark, scratch):
+    rows = streams.stream_premium_by_place(spark, _folder_tables(spark, scratch)).collect()
+    assert {r.geographic_information: (r.row_count, r.total_premium) for r in rows} == {"Goa": (3, 6), "Assam": (1, 4)}
