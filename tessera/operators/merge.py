@@ -1,8 +1,7 @@
-"""Type-1 upsert (MERGE) on plain Parquet tables, as a full outer join.
+"""Type-1 upsert (MERGE) on plain Parquet tables: the source rows and the target rows without one.
 
-Matched target rows take every source value, NULLs included (values are chosen by which
-side is present, never by ``coalesce``); new source keys are inserted; target-only rows are
-kept; nothing is deleted.  Keys match by ``=`` or, optionally, null-safely (``<=>``) so
+Matched target rows take every source value, NULLs included; new source keys are inserted;
+target-only rows are kept; nothing is deleted.  Keys match by ``=`` or, optionally, null-safely (``<=>``) so
 that re-running with the same source changes nothing.  Several source rows matching one
 target row is an error, detected before anything is written.
 """
@@ -14,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.sizing import broadcast_if_small
+
 
 class MergeConflictError(RuntimeError):
     """Several source rows share a key that a target row has."""
@@ -56,13 +57,22 @@ def check_source_keys(target: DataFrame, source: DataFrame, key: str, null_safe:
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str, null_safe: bool = False,
                  check: bool = True) -> DataFrame:
-    """The target after upserting ``source`` by ``key`` (columns and order of the target)."""
+    """The target after upserting ``source`` by ``key`` (columns and order of the target).
+
+    Only keys are compared across the two tables.  Whole rows are shuffled only if more target rows
+    stay, or more target keys are repeated, than a broadcast takes."""
     if check:
         check_source_keys(target, source, key, null_safe)
-    joined, cols = _sides(target, source, key, null_safe)
-    in_source = F.coalesce(F.col("_in_source"), F.lit(False))
-    return joined.select(*[F.when(in_source, F.col(f"s_{i}")).otherwise(F.col(f"t_{i}")).alias(c)
-                           for i, c in enumerate(cols)])
+    source = source.select(*target.columns)
+    new_keys, old_keys = source.select(F.col(key).alias("_k")), target.select(F.col(key).alias("_tk"))
+    only_old = broadcast_if_small(old_keys.join(new_keys, _key_match(old_keys["_tk"], new_keys["_k"], null_safe),
+                                                "left_anti").distinct())
+    kept = target.join(only_old, target[key].eqNullSafe(only_old["_tk"]), "left_semi")
+    # Every target row that a source row matches takes its values, also where several share a key.
+    repeated = broadcast_if_small(old_keys.groupBy("_tk").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    again = source.join(repeated, _key_match(source[key], repeated["_tk"], null_safe)).select(
+        *source.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_nth")).drop("_nth")
+    return source.unionByName(kept).unionByName(again)
 
 
 def change_summary(target: DataFrame, source: DataFrame, key: str, null_safe: bool = True

@@ -77,3 +77,13 @@ def test_temp_snapshot_is_frozen(spark, scratch):
     snap = temp_snapshot(spark.read.parquet(src), "snap_test", os.path.join(scratch, "snap"))
     spark.createDataFrame([("2", "b")], SCHEMA).write.mode("append").parquet(src)
     assert snap.count() == 1 and spark.table("snap_test").count() == 1
+
+
+def test_few_keys_join_without_a_shuffle_of_whole_rows(spark):
+    """Most target rows are matched, so only keys need to meet and the rows stay where they are."""
+    t = spark.range(100).selectExpr("id AS k", "'old' AS v")
+    s = spark.range(95).selectExpr("id AS k", "'new' AS v")
+    merged = merge_upsert(t, s, "k")
+    assert sorted((r.k, r.v) for r in merged.collect()) == [(k, "new" if k < 95 else "old") for k in range(100)]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "FullOuter" in line or "SortMergeJoin" in line and "v#" in line]
