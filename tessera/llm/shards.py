@@ -55,29 +55,33 @@ class Ends:
                 low = mid + 1
         return low
 
+    def in_reach(self, low: int, high: int, shards: int) -> np.ndarray:
+        """Which bins a shard can end in if the capacity is in [low, high]."""
+        found = np.zeros(len(self.first), bool)
+        least, most = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        for _ in range(shards):
+            # The smallest limit lies in its bin or, between two bins, makes the shard end with the one before.
+            begin = np.maximum(np.searchsorted(self.first, least + low, side="right") - 1, 0)
+            stop = np.searchsorted(self.first, most + high, side="right")
+            here = np.zeros(len(self.first), bool)
+            for a, b in zip(begin, stop, strict=True):
+                here[a:b] = True
+            found |= here
+            least, most = self.first[here], self.last[here]
+        return found
+
 
 def _look(groups: DataFrame, windows: list[tuple[int, int]]) -> Ends:
     """First and last group end in each bin of the given windows of bytes."""
     width = max(1, sum(b - a + 1 for a, b in windows) // SUMMARY_BINS)
-    wanted = F.lit(False)
-    for a, b in windows:
-        wanted = wanted | F.col("end").between(a, b)
-    bins = (groups.where(wanted).groupBy(F.floor(F.col("end") / width))
+    window = F.coalesce(*[F.when(F.col("end").between(a, b), F.lit(k)) for k, (a, b) in enumerate(windows)])
+    bins = (groups.withColumn("window", window).where("window IS NOT NULL")
+            .groupBy("window", F.floor(F.col("end") / width))
             .agg(F.min("end").alias("first"), F.max("end").alias("last")).toPandas())
     bins = bins.sort_values("last")
     return Ends(bins["first"].to_numpy(np.int64), bins["last"].to_numpy(np.int64))
 
 
-def _merged(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(windows):
-        if out and a <= out[-1][1] + 1:
-            out[-1] = (out[-1][0], max(b, out[-1][1]))
-        else:
-            out.append((a, b))
-    return out
-
-
 def minimax_cuts(groups: DataFrame, total: int, shards: int) -> list[int]:
     """Ends (in ``groups.end``) of the first ``shards - 1`` shards for the smallest capacity."""
     ends = _look(groups, [(1, total)])
@@ -85,16 +89,14 @@ def minimax_cuts(groups: DataFrame, total: int, shards: int) -> list[int]:
     while True:
         low = ends.smallest(low, high, shards, hopeful=True)
         high = ends.smallest(low, high, shards, hopeful=False)
-        near, far = ends.fill(low, shards, False), ends.fill(high, shards, True)
-        open_bins = np.zeros(len(ends.first), bool)
-        for a, b in zip(near, far, strict=True):
-            open_bins |= (ends.first <= b) & (ends.last >= a) & (ends.first < ends.last)
-        if not open_bins.any():
+        unsettled = ends.in_reach(low, high, shards)
+        if not (unsettled & (ends.first < ends.last)).any():
             return ends.fill(high, shards, False)[:-1]
-        finer = _look(groups, _merged([(int(a), int(b)) for a, b in
-                                       zip(ends.first[open_bins], ends.last[open_bins], strict=True)]))
-        first = np.concatenate([ends.first[~open_bins], finer.first])
-        last = np.concatenate([ends.last[~open_bins], finer.last])
+        # Bins that follow one another are one window, so there are few windows however many bins are open.
+        edge = np.flatnonzero(np.diff(unsettled, prepend=False, append=False))
+        finer = _look(groups, [(int(ends.first[a]), int(ends.last[b - 1])) for a, b in zip(edge[::2], edge[1::2], strict=True)])
+        first = np.concatenate([ends.first[~unsettled], finer.first])
+        last = np.concatenate([ends.last[~unsettled], finer.last])
         order = np.argsort(last)
         ends = Ends(first[order], last[order])
 

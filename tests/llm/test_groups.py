@@ -7,9 +7,10 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tessera.llm import near_duplicates, warc
+from tessera.llm import near_duplicates, shards, warc
 
 
 def shingles(text):
@@ -102,3 +103,26 @@ def test_pipeline_stages_keep_clean_documents(spark, data_dir):
         docs = spark.createDataFrame(after.collect(), docs.schema)
     assert 0.5 * before < docs.count() < before
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == docs.count()
+
+
+@pytest.mark.parametrize("heavy", [0, 90_000, 400_000])
+def test_shard_cuts_take_few_looks_at_few_windows(monkeypatch, heavy):
+    sizes = np.random.default_rng(heavy).integers(1, 400, 20_000)
+    sizes[7_000] += heavy
+    ends, looks = np.cumsum(sizes), []
+
+    def look(groups, windows):
+        looks.append(len(windows))
+        width = max(1, sum(b - a + 1 for a, b in windows) // shards.SUMMARY_BINS)
+        bins = {}
+        for k, (a, b) in enumerate(windows):
+            for end in groups[(groups >= a) & (groups <= b)]:
+                bins.setdefault((k, end // width), []).append(end)
+        found = sorted((x[-1], x[0]) for x in bins.values())
+        return shards.Ends(np.array([a for _, a in found]), np.array([b for b, _ in found]))
+
+    monkeypatch.setattr(shards, "_look", look)
+    every = shards.Ends(ends, ends)
+    best = every.smallest(1, int(ends[-1]), 8, True)
+    assert shards.minimax_cuts(ends, int(ends[-1]), 8) == every.fill(best, 8, True)[:-1]
+    assert len(looks) < 6 and max(looks) < 60
