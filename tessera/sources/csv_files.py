@@ -64,6 +64,10 @@ def land_csv(df: DataFrame, folder: str, header_names: list[str], files: int | N
     _write_with_headers(df, folder, header_names, None, files)
 
 
+# A file whose values may hold line breaks is read by one task, so a file has no more rows than this.
+ROWS_PER_FILE = 1_000_000
+
+
 def _write_with_headers(df: DataFrame, folder: str, header: list[str], compression: str | None,
                         files: int | None = None) -> None:
     """Append ``df`` as CSV part files that each start with ``header``.
@@ -76,4 +80,4 @@ def _write_with_headers(df: DataFrame, folder: str, header: list[str], compressi
          .option("lineSep", "\n").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if compression:
         w = w.option("compression", compression)
-    w.csv(folder)
+    w.option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.schemas import LANDED_LINE_SCHEMA, RAW_HEADER_NAMES, RAW_NAMES, RAW_SCHEMA
 from tessera.sources import landing
+from tessera.sources import csv_files
 from tessera.sources.csv_files import (count_csv_rows, export_csv_gzip, land_csv, read_csv_typed,
                                        scan_csv_infer)
 
@@ -190,3 +191,12 @@ def test_rows_of_a_one_column_table_with_nulls_are_counted(spark, scratch):
     df = spark.createDataFrame([("a",), (None,), ("b\n\nc",), (None,)], "v string")
     export_csv_gzip(df.where("v IS NULL OR v = 'a'"), f"{scratch}/one")
     assert count_csv_rows(spark, f"{scratch}/one", df.schema) == 3
+
+
+def test_landed_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    df = spark.range(0, 25, 1, 1).selectExpr("id", "concat('a\n', id) AS name")
+    land_csv(df, f"{scratch}/inbound", ["id", "name"])
+    back = read_csv_typed(spark, f"{scratch}/inbound", df.schema, header=True)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    assert len(back.inputFiles()) == 3
