@@ -105,10 +105,11 @@ def test_pipeline_stages_keep_clean_documents(spark, data_dir):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == docs.count()
 
 
-@pytest.mark.parametrize("heavy", [0, 90_000, 400_000])
-def test_shard_cuts_take_few_looks_at_few_windows(monkeypatch, heavy):
-    sizes = np.random.default_rng(heavy).integers(1, 400, 20_000)
-    sizes[7_000] += heavy
+@pytest.mark.parametrize(("seed", "heavy"), [(0, 0), (9, 180_000), (1, 400_000)])
+def test_shard_cuts_take_few_looks_at_few_windows(monkeypatch, seed, heavy):
+    random = np.random.default_rng(seed)
+    sizes = random.integers(1, 400, 20_000)
+    sizes[int(random.integers(20_000))] += heavy
     ends, looks = np.cumsum(sizes), []
 
     def look(groups, windows):
