@@ -54,3 +54,12 @@ def test_planted_differences_are_counted(spark):
     assert {tuple(r) for r in differing_rows(one, other, ["k"]).collect()} == {(1, 1), (2, 2), (3, 1)}
     assert differing_rows(one, one).first()[0] == 0
     assert differing_rows(one.limit(0), one.limit(0)).first()[0] == 0
+
+
+def test_differing_rows_moves_digests_instead_of_rows(spark):
+    one = spark.createDataFrame([(None, "a"), ("a", None), ("", None), (None, None)], "k string, v string")
+    other = spark.createDataFrame([("a", None), ("a", None), ("", None), (None, None)], "k string, v string")
+    differing = differing_rows(one, other)
+    assert differing.first()[0] == 2
+    moved = [line for line in differing._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("hashpartitioning(k#" in line for line in moved)
