@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import date_format_class
+from tessera.operators.checks import row_digest
+from tessera.operators.sizing import broadcast_if_small
 from tessera.plans.star import (STAGED_KEYED_SQL, STAGED_ROWS_SQL, has_fact, raw_table,
                                 staged_rows, write_staged)
 from tessera.schemas import RAW_NAMES, STAGED_NAMES
@@ -153,8 +155,12 @@ def value_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full records occurring more than once (NULL equal to NULL), with their copies."""
-    return (raw_table(spark, source_dir).groupBy(*RAW_NAMES)
+    """Full records occurring more than once (NULL equal to NULL), with their copies.
+
+    Short digests tell which records may repeat; only those are grouped by all their columns."""
+    raw = raw_table(spark, source_dir).select(*RAW_NAMES, *row_digest(RAW_NAMES))
+    repeated = broadcast_if_small(raw.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    return (raw.join(repeated, ["_h1", "_h2"], "left_semi").groupBy(*RAW_NAMES)
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
 
 
