@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from helpers import raw_rows
 from pyspark.sql import functions as F
 
 from tessera.plans import profiling, segments
-from tessera.plans.star import raw_table
+from tessera.plans.star import build_staged, raw_table
 from tessera.schemas import RAW_COLUMNS
 
 
@@ -39,6 +40,16 @@ def test_classifier_held_out_accuracy(spark, data_dir):
     assert acc >= 0.6
 
 
+def test_classifier_splits_text_values_in_order(spark):
+    rows = raw_rows(spark, [{"customer_id": i, "gender": "Male" if i % 2 else None, "segmentation_group": f"Segment{i % 3 + 1}"}
+                            for i in range(30)])
+    staged = segments.segment_features(build_staged(rows))
+    model = segments.classifier_pipeline(num_trees=2, max_depth=2).fit(staged)
+    kinds = model.transform(staged).schema["features"].metadata["ml_attr"]["attrs"]
+    assert "nominal" not in kinds and "binary" not in kinds
+    assert len(kinds["numeric"]) == len(segments.CATEGORICAL) + 2 * len(segments.NUMERIC)
+
+
 def test_kmeans_assigns_every_customer(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.001")
     clusters = segments.customer_kmeans_segments(spark, sf)
