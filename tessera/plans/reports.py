@@ -15,7 +15,7 @@ from tessera.operators.checks import row_digest
 from tessera.operators.sizing import broadcast_if_small
 from tessera.plans.star import (STAGED_KEYED_SQL, STAGED_ROWS_SQL, has_fact, raw_table,
                                 staged_rows, write_staged)
-from tessera.schemas import RAW_NAMES, STAGED_NAMES
+from tessera.schemas import RAW_NAMES
 from tessera.sources.tables import Warehouse
 
 QUARANTINE = "quarantine"
@@ -57,17 +57,14 @@ def first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_latest_record(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's staged row with the latest dated purchase (highest key on ties).
 
-    A max over a struct (has date, date, key, row) is a partial aggregate, so a customer
-    id with millions of rows is reduced in every task before the shuffle.
+    Staged keys follow the purchase date, undated rows last, so a customer's highest dated key
+    names that row.  Only keys are grouped, which takes little memory however long the rows are.
     """
-    wh = Warehouse.fresh(spark, "latest")
-    staged = write_staged(wh, raw_table(spark, source_dir)).where(
-        F.col("source_customer_id").isNotNull())
-    best = F.max(F.struct(F.col("purchase_history").isNotNull().alias("_dated"),
-                          F.col("purchase_history").alias("_d"), F.col("customer_sk").alias("_k"),
-                          F.struct(*STAGED_NAMES).alias("_row")))
-    picked = staged.groupBy("source_customer_id").agg(best.alias("_best"))
-    return picked.select(*[F.col(f"_best._row.{c}").alias(c) for c in STAGED_NAMES])
+    staged = write_staged(Warehouse.fresh(spark, "latest"), raw_table(spark, source_dir))
+    dated = F.max(F.when(F.col("purchase_history").isNotNull(), F.col("customer_sk")))
+    latest = staged.where(F.col("source_customer_id").isNotNull()).groupBy("source_customer_id").agg(
+        F.coalesce(dated, F.max("customer_sk")).alias("customer_sk"))
+    return staged.join(latest.select("customer_sk"), "customer_sk", "left_semi")
 
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 from helpers import raw_rows
 from pyspark.sql import functions as F
 
 from tessera.operators.totals import running_totals
-from tessera.plans import customers, drift
+from tessera.plans import customers, drift, reports
 from tessera.plans.star import build_dim_customer, build_staged
 from tessera.schemas import RAW_COLUMNS
 from tessera.sources.tables import Warehouse
@@ -56,6 +57,21 @@ def test_state_that_returns_after_a_change_is_a_new_version(spark):
     assert moves == {("A", "A"): (1, 1, 0.5), ("A", "B"): (1, 1, 0.5), ("B", None): (1, 1, 1.0), (None, "A"): (1, 1, 1.0)}
 
 
+def aggregates(df):
+    """Names of the plan's aggregates; a SortAggregate sorts whole rows in memory first."""
+    return set(re.findall(r"\w+Aggregate", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_latest_record_groups_keys_not_rows(spark, scratch):
+    days = [(1, "03-01-2022", 20), (1, "03-09-2022", 30), (1, "03-09-2022", 31), (1, None, 99), (2, None, 40), (2, None, 41),
+            (None, "03-09-2022", 50)]
+    raw_rows(spark, [{"customer_id": i, "purchase_history": day, "age": age} for i, day, age in days]).write.parquet(
+        f"{scratch}/segmentation_raw.parquet")
+    latest = reports.customer_latest_record(spark, scratch)
+    assert {(r["source_customer_id"], r["age"]) for r in latest.collect()} == {(1, 31), (2, 41)}
+    assert aggregates(latest) == {"HashAggregate"}
+
+
 def test_scores_count_smaller_values(spark):
     rows = [{"customer_id": i, "purchase_history": "01-01-2022", "premium_amount": None if i == 0 else 10 * (i // 2)} for i in range(10)]
     rows += [{"customer_id": 9, "purchase_history": "05-01-2022", "premium_amount": 1}] * 3
