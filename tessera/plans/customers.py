@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.checks import row_digest
 from tessera.operators.keys import surviving_keys
 from tessera.operators.sizing import broadcast_if_small
 from tessera.operators.totals import running_totals
@@ -25,27 +26,30 @@ def stable_keys(staged: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def daily_states(staged: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of each customer's last staged row of each purchase date.
+    """customer_sk and ``columns`` of each customer's last staged row of each purchase date.
 
     Reduces a customer of any number of rows to one row per calendar day, in each task before the
     shuffle, so that windows over a customer stay small."""
     dated = staged.where(F.col(CUSTOMER).isNotNull() & F.col("purchase_history").isNotNull())
-    last = dated.groupBy(CUSTOMER, "purchase_history").agg(F.max(F.struct("customer_sk", *columns)).alias("_last"))
-    return last.select(CUSTOMER, F.col("purchase_history").alias("day"), *[F.col(f"_last.{c}").alias(c) for c in columns])
+    return dated.groupBy(CUSTOMER, F.col("purchase_history").alias("day")).agg(
+        F.max("customer_sk").alias("customer_sk"), *[F.max_by(c, "customer_sk").alias(c) for c in columns])
 
 
 def build_history(staged: DataFrame) -> DataFrame:
     """Every version of each customer's attributes with the first and last day it was valid.
 
     Days that follow one another with equal attributes are one version; a state that returns
-    after another one is a new version."""
+    after another one is a new version.  States are compared by 128-bit digests, and only the rows
+    that start a version are looked up, so the rows themselves are shuffled once."""
     by_day = Window.partitionBy(CUSTOMER).orderBy("day")
-    state = F.struct(*ATTRIBUTES)
-    starts = (daily_states(staged, ATTRIBUTES).withColumn("_before", F.lag(state).over(by_day))
-              .where(~F.col("_before").eqNullSafe(state)))
+    digest = F.struct("_h1", "_h2")
+    digests = staged.select("customer_sk", CUSTOMER, "purchase_history", *row_digest(ATTRIBUTES))
+    starts = (daily_states(digests, ["_h1", "_h2"]).withColumn("_before", F.lag(digest).over(by_day))
+              .where(~F.col("_before").eqNullSafe(digest)))
     following = F.lead("day").over(by_day)
-    return starts.select(CUSTOMER, *ATTRIBUTES, F.col("day").alias("valid_from"),
-                         F.date_sub(following, 1).alias("valid_to"), following.isNull().alias("is_current"))
+    spans = starts.select("customer_sk", F.col("day").alias("valid_from"), F.date_sub(following, 1).alias("valid_to"),
+                          following.isNull().alias("is_current"))
+    return staged.select("customer_sk", CUSTOMER, *ATTRIBUTES).join(spans, "customer_sk").drop("customer_sk")
 
 
 def build_transitions(staged: DataFrame) -> DataFrame:

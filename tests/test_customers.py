@@ -62,6 +62,11 @@ def aggregates(df):
     return set(re.findall(r"\w+Aggregate", df._jdf.queryExecution().executedPlan().toString()))
 
 
+def test_history_groups_digests_not_rows(spark):
+    staged = build_staged(raw_rows(spark, [{"purchase_history": "03-01-2022"}, {"purchase_history": "03-02-2022"}]))
+    assert aggregates(customers.build_history(staged)) == {"HashAggregate"}
+
+
 def test_latest_record_groups_keys_not_rows(spark, scratch):
     days = [(1, "03-01-2022", 20), (1, "03-09-2022", 30), (1, "03-09-2022", 31), (1, None, 99), (2, None, 40), (2, None, 41),
             (None, "03-09-2022", 50)]
