@@ -69,3 +69,10 @@ def test_quotes_inside_fields_are_kept_and_long_fields_parse(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
     found = [r.v for r in df.select("i", csv_values("line").alias("v")).orderBy("i").collect()]
     assert found == [['"500', "a"], ['"abc"def', "b"], ['a,"b"', "c"], [long, "d"], [None, "e"]]
+
+
+def test_lines_without_quotes_are_split_at_commas(spark):
+    lines = {"": [None], ",": [None, None], "a,,b,": ["a", None, "b", None], '"a,b",c': ["a,b", "c"], 'x"y,z': ['x"y', "z"]}
+    df = spark.createDataFrame([(line,) for line in lines], "line string").select("line", csv_values("line").alias("values"))
+    assert {r["line"]: r["values"] for r in df.collect()} == lines
+    assert "split(line" in df._jdf.queryExecution().optimizedPlan().toString()
