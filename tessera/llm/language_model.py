@@ -1,11 +1,15 @@
 """Scoring texts with a language model trained on the corpus.
 
-Every word is spelled: each byte is a few binary decisions, and several predictors guess each one
+Every text is spelled: each byte is a few binary decisions, and several predictors guess each one
 from counts under a hashed context (the last 0 to 4 bytes, the whole word so far, and that
 together with the kind of text).  Their guesses are mixed in the logistic domain with weights that
 depend on how much the contexts have seen, learned online, and the result is refined by what came
-of similar guesses before.  A word's contexts lie inside it, so it is spelled once for all its
-places in a batch.  A text may also repeat a word that it has used before.
+of similar guesses before.  A text may also repeat a word that it has used before.
+
+The last bytes run on over the ends of words, so a word's chance depends on what stands before it.
+Only its first four bytes can see that far.  A word is therefore spelled in two pieces: its start
+after the end of the word before (a joint), and the rest after its start.  Each different piece is
+spelled once for all its places in a batch.
 
 Words differ between kinds of text, such as languages.  The model weighs the kinds by how well
 they predict the text, so no text needs to name its own.
@@ -40,6 +44,8 @@ KINDS = 8
 AGAIN = 0.12
 # Contexts of the last 0, 1, ... bytes; two more hold the whole word so far.
 BYTES = 5
+# Bytes at the front of a piece that are known before it is spelled: as many as the longest context has.
+GIVEN = BYTES - 1
 ORDERS = BYTES + 2
 SLOT_BITS = 20
 # Most tables that are counted side by side, and pieces that each is cut into to be summed up.
@@ -60,6 +66,27 @@ def word_ids(words: np.ndarray) -> np.ndarray:
     return pd.util.hash_array(words, categorize=False).view(np.int64)
 
 
+def joints(texts: list[list[bytes]]) -> np.ndarray:
+    """For every word of some texts, the last three bytes before it, the space between and its first four, as a number.
+
+    A text starts after line ends, and a shorter word is filled up with spaces."""
+    data = np.frombuffer(b"".join([b"\n\n\n " + b" ".join(words) for words in texts]) + b" " * 4, np.uint8)
+    if not texts:
+        return np.empty(0, np.int64)
+    start = np.flatnonzero(data[:-4] == 32) + 1
+    size = np.minimum(np.diff(start, append=len(data)) - 1, 4)
+    size[np.cumsum([len(words) for words in texts]) - 1] = 1  # a text's end
+    # Bytes after the end of a short word become spaces.
+    after = np.array([(1 << 8 * (4 - n)) - 1 for n in range(5)], np.uint64)
+    joint = np.ndarray(len(data) - 7, ">u8", data, 0, (1,))[start - 4].astype(np.uint64)
+    return (joint & ~after[size] | (after & np.uint64(0x20202020))[size]).view(np.int64)
+
+
+def joint_bytes(joint: np.ndarray) -> list[bytes]:
+    data = joint.astype(">i8").tobytes()
+    return [data[at:at + 8].rstrip(b" ") for at in range(0, len(data), 8)]
+
+
 def _objects(values: list) -> np.ndarray:
     out = np.empty(len(values), object)
     out[:] = values
@@ -71,11 +98,16 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for kind, texts in batch.groupby("kind")["text"]:
             here: Counter[bytes] = Counter()
-            for text in texts:
-                here.update(words_of(text))
-            here[END] += len(texts)
+            joined = []
+            for at in range(0, len(texts), BATCH):
+                some = [words_of(text) + [END] for text in texts.iloc[at:at + BATCH]]
+                for words in some:
+                    here.update(words)
+                joined.append(joints(some))
             for word, n in here.items():
                 seen[word, kind] += n
+            n = pd.Series(np.concatenate(joined)).value_counts(sort=False)
+            yield pd.DataFrame({"id": n.index.to_numpy(), "joint": True, "word": None, "kind": np.int32(kind), "n": n.to_numpy()})
         if len(seen) > 1_000_000:
             yield _word_frame(seen)
             seen = Counter()
@@ -84,7 +116,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _word_frame(seen: Counter[tuple[bytes, int]]) -> pd.DataFrame:
     words = _objects([w for w, _ in seen])
-    return pd.DataFrame({"id": word_ids(words) if len(words) else np.empty(0, np.int64), "word": words,
+    return pd.DataFrame({"id": word_ids(words) if len(words) else np.empty(0, np.int64), "joint": False, "word": words,
                          "kind": np.fromiter((k for _, k in seen), np.int32, len(seen)),
                          "n": np.fromiter(seen.values(), np.int64, len(seen))})
 
@@ -128,28 +160,43 @@ def _earlier(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, times
 
 
+def spelled_bytes(words: list[bytes], given: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of some words, with the word and the place in it of each; where the words start; and which bytes are spelled.
+
+    The ``given`` bytes at the front of a word are not.  If they end with a space, they belong to the text
+    before the word, and only its first bytes are spelled."""
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    size = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    first = np.cumsum(size) - size
+    word = np.repeat(np.arange(len(words)), size)
+    place = np.arange(len(data)) - np.repeat(first, size)
+    if not given:
+        return data, word, place, first, np.arange(len(data))
+    joint = (size > given + 1) & (data.take(first + given - 1, mode="clip") == 32)
+    end = np.where(joint, given + GIVEN, size)
+    return data, word, place, first + given * joint, np.flatnonzero((place >= given) & (place < end[word]))
+
+
 @dataclass
 class Decisions:
-    """The binary decisions that spell a word, under short codes for frequent bytes."""
+    """The binary decisions that spell a word or a piece of one, under short codes for frequent bytes."""
 
     code: np.ndarray  # of each byte
     length: np.ndarray
+    given: int = field(default=0, kw_only=True)  # bytes at the front of each word that are not spelled
 
     def decisions(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash of each context but the last order's, the bit, and the word of every decision."""
-        data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-        size = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        word = np.repeat(np.arange(len(words)), size)
-        place = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
-        context = np.zeros((BYTES + 1, len(data)), np.uint64)
+        data, word, place, first, here = spelled_bytes(words, self.given)
+        context = np.zeros((BYTES + 1, len(here)), np.uint64)
         for k in range(1, BYTES):
-            before = np.zeros(len(data), np.uint64)
-            before[k:] = data[:-k]
-            context[k] = context[k - 1] * np.uint64(257) + np.where(place >= k, before + np.uint64(1), np.uint64(0))
+            before = np.where(place[here] >= k, data[np.maximum(here - k, 0)] + np.uint64(1), np.uint64(0))
+            context[k] = context[k - 1] * np.uint64(257) + before
         # The sum of a word's bytes, each spread by its place, tells what has been spelled so far.
         spread = mixed((place.astype(np.uint64) << np.uint64(8)) + data + np.uint64(1))
         so_far = np.cumsum(spread) - spread
-        context[BYTES] = so_far - np.repeat(so_far[np.cumsum(size) - size], size)
+        data, word = data[here], word[here]
+        context[BYTES] = so_far[here] - so_far[first[word]]
         length = self.length[data]
         at = np.repeat(np.arange(len(data)), length)
         step = np.arange(len(at)) - np.repeat(np.cumsum(length) - length, length)
@@ -190,7 +237,7 @@ class Speller(Decisions):
         self.__dict__.update(state | {"counts": counts})
 
     @classmethod
-    def empty(cls, byte_counts: np.ndarray, kind: type = np.float32) -> "Speller":
+    def empty(cls, byte_counts: np.ndarray, kind: type = np.float32, given: int = 0) -> "Speller":
         """Short codes for frequent bytes (Huffman's), so that a word takes few decisions."""
         heap = [(float(n) + 0.01, b, [b]) for b, n in enumerate(byte_counts)]
         heapq.heapify(heap)
@@ -200,7 +247,7 @@ class Speller(Decisions):
             code[high] += 1 << length[high]
             length[low + high] += 1
             heapq.heappush(heap, (a + b, tie, low + high))
-        return cls(code, length, np.zeros((ORDERS, 1 << SLOT_BITS, 2), kind))
+        return cls(code, length, np.zeros((ORDERS, 1 << SLOT_BITS, 2), kind), given=given)
 
     def learn_counts(self, words: list[bytes], kind: np.ndarray, n: np.ndarray) -> None:
         hashes, bit, word = self.decisions(words)
@@ -249,7 +296,7 @@ class Speller(Decisions):
         # A chance p becomes the mean of itself and of what came of similar guesses, which is a line in p.
         return SettledSpeller(self.code, self.length, guess, self.sureness(total).astype(np.uint8) + np.uint8(SEEN) * (total > 1),
                               self.weights.T.copy(), (0.5 + 10 / came).astype(np.float32).ravel(),
-                              (self.refined[:, :, 1] / came / 2).astype(np.float32).ravel())
+                              (self.refined[:, :, 1] / came / 2).astype(np.float32).ravel(), given=self.given)
 
 
 @dataclass
@@ -303,24 +350,26 @@ def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[bytes], np.nd
             yield [bytes(words[i]) for i in r], k, uses[r, k]
 
 
-def train_speller(words: DataFrame) -> SettledSpeller:
-    """Learn to spell from ``words`` (word, and n0, n1, ... by kind of text): first all counts, then weights on top of them."""
+def train_speller(words: DataFrame, given: int = 0) -> SettledSpeller:
+    """Learn to spell from ``words`` (word, and n0, n1, ... by kind of text): first all counts, then weights on top of them.
+
+    The first ``given`` bytes of each are known before it is spelled."""
 
     def bytes_seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(256, np.int64)
         for some, _, n in _steps(batches):
-            size = np.fromiter(map(len, some), np.int64, len(some)) + 1
-            seen += np.bincount(np.frombuffer(b" ".join(some) + b" ", np.uint8), np.repeat(n, size), 256).astype(np.int64)
+            data, word, _, _, here = spelled_bytes(some, given)
+            seen += np.bincount(data[here], n[word[here]], 256).astype(np.int64)
         yield pd.DataFrame({"byte": np.arange(256), "n": seen})
 
     seen = np.zeros(256)
     for r in words.mapInPandas(bytes_seen, "byte int, n long").groupBy("byte").sum("n").collect():
         seen[r[0]] = r[1]
-    model = Speller.empty(seen)
+    model = Speller.empty(seen, given=given)
     table_size = model.counts.size
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Speller.empty(seen, np.int64)
+        own = Speller.empty(seen, np.int64, given)
         for some, kind, n in _steps(batches):
             own.learn_counts(some, kind, n)
         for block, part in enumerate(np.split(own.counts.reshape(-1), TABLES)):
@@ -343,7 +392,7 @@ def train_speller(words: DataFrame) -> SettledSpeller:
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         base = shared.value
-        own, steps = Speller(base.code, base.length, base.counts), 0
+        own, steps = Speller(base.code, base.length, base.counts, given=given), 0
         for some, kind, n in _steps(batches):
             own.learn_weights(some, kind, n, 0.1 / (1 + steps / 200))
             steps += 1
@@ -360,6 +409,15 @@ def train_speller(words: DataFrame) -> SettledSpeller:
     return model.settled()
 
 
+def _least_uses(pieces: DataFrame) -> int:
+    """How often a piece must be used to be common: more than once, and so often that every task can know all that are."""
+    repeated = pieces.where("n > 1")
+    many = repeated.count()
+    if many <= COMMON_WORDS:
+        return 2
+    return int(repeated.agg(F.percentile_approx("n", 1 - COMMON_WORDS / many, 100_000)).first()[0]) + 1
+
+
 def score(docs: DataFrame, training: DataFrame, kind: str | None = None) -> DataFrame:
     """Score each text of ``docs`` (doc_id, text) with a model of ``training`` (text).
 
@@ -371,19 +429,20 @@ def score(docs: DataFrame, training: DataFrame, kind: str | None = None) -> Data
     spark = docs.sparkSession
     group = F.pmod(F.xxhash64(F.col(kind).cast("string")), F.lit(KINDS)) if kind else F.lit(0)
     by_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(KINDS)]
-    words = stored(training.select("text", group.cast("int").alias("kind"))
-                   .mapInPandas(_count_words, "id long, word binary, kind int, n long")
-                   .groupBy("id").agg(F.first("word").alias("word"), F.sum("n").alias("n"), *by_kind), "words")
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count(F.when(F.col("n") == 1, 1)),
+    # A joint's id is the joint itself.
+    joint = F.expr("binary(rtrim(string(unhex(lpad(hex(id), 16, '0')))))")
+    pieces = stored(training.select("text", group.cast("int").alias("kind"))
+                    .mapInPandas(_count_words, "id long, joint boolean, word binary, kind int, n long")
+                    .groupBy("id", "joint").agg(F.first("word").alias("word"), F.sum("n").alias("n"), *by_kind)
+                    .withColumn("word", F.coalesce("word", joint)), "words")
+    words, joined = pieces.where("NOT joint"), pieces.where("joint")
+    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"),
                      *[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(KINDS)]).first()
-    total, distinct, once = sums[:3]
-    least = 2
-    if distinct - once > COMMON_WORDS:
-        least = int(words.where("n > 1").agg(F.percentile_approx("n", 1 - COMMON_WORDS / (distinct - once), 100_000))
-                    .first()[0]) + 1
-    kinds = [k for k in range(KINDS) if sums[3 + k]] or [0]
-    shares = np.log10([max(sums[3 + k], 1) / max(total, 1) for k in kinds])
-    trained = spark.sparkContext.broadcast(train_speller(words.drop("id", "n")))
+    total, distinct = sums[:2]
+    least = _least_uses(words)
+    kinds = [k for k in range(KINDS) if sums[2 + k]] or [0]
+    shares = np.log10([max(sums[2 + k], 1) / max(total, 1) for k in kinds])
+    trained = spark.sparkContext.broadcast(train_speller(pieces.drop("id", "joint", "n"), GIVEN))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows as arrays, as the driver needs far less memory for these."""
@@ -392,8 +451,8 @@ def score(docs: DataFrame, training: DataFrame, kind: str | None = None) -> Data
             yield pd.DataFrame({"ids": [batch["id"].to_numpy(np.int64).tobytes()],
                                 "counts": [batch["n"].to_numpy(np.int64).tobytes()], "spelled": [chance.tobytes()]})
 
-    # The common words are spelled once for all tasks, the others where they stand.
-    packed = (words.where(F.col("n") >= least).select("id", "word", "n")
+    # The common words and joints are spelled once for all tasks, the others where they stand.
+    packed = (pieces.where(F.col("n") >= F.when(F.col("joint"), _least_uses(joined)).otherwise(least)).select("id", "word", "n")
               .mapInPandas(spell, "ids binary, counts binary, spelled binary").collect())
     ids = np.frombuffer(b"".join(r["ids"] for r in packed), np.int64)
     counts = np.frombuffer(b"".join(r["counts"] for r in packed), np.int64)
@@ -417,6 +476,11 @@ def score(docs: DataFrame, training: DataFrame, kind: str | None = None) -> Data
                 spelled = np.empty((len(word), len(kinds)), np.float32)
                 spelled[common] = chances[place[common]]
                 spelled[~common] = speller.log10(distinct_words[~common].tolist(), kinds)
+                joint_code, distinct_joints = pd.factorize(joints(texts))
+                at_joint, listed = find(ids, distinct_joints)
+                started = np.empty((len(listed), len(kinds)), np.float32)
+                started[listed] = chances[at_joint[listed]]
+                started[~listed] = speller.log10(joint_bytes(distinct_joints[~listed]), kinds)
                 doc = np.repeat(np.arange(len(texts)), size)
                 before, times = _earlier(doc * len(word) + code)
                 known = common[code]
@@ -428,7 +492,8 @@ def score(docs: DataFrame, training: DataFrame, kind: str | None = None) -> Data
                     "row": part["row"].to_numpy(), "doc_id": part["doc_id"].astype("Int64").array, "n_tokens": size,
                     "known": np.bincount(doc, known, len(texts)).astype(np.int64),
                     "base": np.bincount(doc, base, len(texts)) - size * scale,
-                    "score": text_log10(spelled, code, shares, before, np.arange(len(code)) - starts[doc], starts),
+                    "score": text_log10(spelled[code] + started[joint_code], np.arange(len(code)), shares, before,
+                                        np.arange(len(code)) - starts[doc], starts),
                     "bytes": [len((t or "").encode()) for t in part["text"]],
                     "id": np.split(word[code[first]], cuts), "times": np.split(times[first], cuts)})
 
